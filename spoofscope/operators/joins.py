@@ -1,0 +1,20 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast a side only up to this many rows; beyond it the join shuffles both sides.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count runs one cheap job on the small side; a side that turns out to
+    be large is joined by shuffle instead of overloading every executor.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -267,6 +267,7 @@ def ordered_positions(
     chunk: Column,
     counters: Sequence[tuple[str, Column]] = (),
     position: str = "position",
+    total: str | None = None,
 ) -> DataFrame:
     """Add the exact 1-based position of each row within ``keys`` in ``order``.
 
@@ -274,7 +275,7 @@ def ordered_positions(
     numbered inside (keys, chunk) and offset by the row counts of earlier
     chunks, so no task ever orders a whole group. Each ``(name, condition)``
     counter adds the running count of rows meeting ``condition`` up to and
-    including the row.
+    including the row. With ``total`` the group's row count is added too.
     """
     keys = list(keys)
     d = df.withColumn(_CH, chunk)
@@ -295,10 +296,12 @@ def ordered_positions(
         *part,
         F.coalesce(F.sum("_cnt").over(wc), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_cnt_{name}").over(wc), F.lit(0)).alias(f"_off_{name}") for name, _ in counters],
+        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_total"),
     )
     out = local.join(offsets, on=part, how="inner")
     return out.select(
         *df.columns,
         (F.col("_off") + F.col("_lpos")).cast("long").alias(position),
         *[(F.col(f"_off_{name}") + F.col(f"_l_{name}")).cast("long").alias(name) for name, _ in counters],
+        *([F.col("_total").cast("long").alias(total)] if total else []),
     )

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spoofscope.functions import signal
-from spoofscope.operators import cleaning, epochs, quality, series
+from spoofscope.operators import cleaning, epochs, folds, quality, series
 from spoofscope.operators.ordered import DEFAULT_CHUNK_MS, ordered_positions
 from spoofscope.schema import SERIES_KEYS, SERIES_ORDER
+from spoofscope.session import ensure_checkpoint_dir
 from spoofscope.sources.tables import scoring_log, tracking_log
 
 ROW_KEYS = ("log_id", "channel", "time", "ingest_ts")
@@ -219,3 +220,28 @@ def channel_idle_spells(spark: SparkSession, data_dir: str, chunk_ms: int = DEFA
     return spells.groupBy("log_id", "channel", "_spell").agg(
         F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count(F.lit(1)).alias("rows")
     ).drop("_spell")
+
+
+def _epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return epochs.epoch_label(_timed_rows(spark, data_dir))
+
+
+def temporal_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training epochs ranked in time (then log) and cut into 20 equal-width blocks of rank."""
+    return folds.temporal_blocks(_epochs(spark, data_dir).select("log_id", "time"))
+
+
+def stratified_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 time blocks dealt into 5 class-balanced validation folds, whole blocks only."""
+    labels = _epochs(spark, data_dir)
+    blocks = folds.temporal_blocks(labels.select("log_id", "time"))
+    return folds.stratified_group_folds(blocks, labels)
+
+
+def purged_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold and epoch: held out, trained on, or purged for look-back into held-out time."""
+    labels = _epochs(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    # Blocks feed three consumers; cut the lineage once in the shared checkpoint folder.
+    blocks = folds.temporal_blocks(labels.select("log_id", "time")).checkpoint()
+    return folds.purged_folds(blocks, folds.stratified_group_folds(blocks, labels))
