@@ -20,7 +20,7 @@ surviving AS (SELECT * FROM parsed WHERE Carrier_Doppler_hz IS NOT NULL AND Pseu
 m AS (
   SELECT *, CASE WHEN isfinite((EC - LC) / (2 * PC + 1e-9)) THEN (EC - LC) / (2 * PC + 1e-9) END AS delta_metric, CASE WHEN isfinite((EC + LC) / (2 * PC + 1e-9)) THEN (EC + LC) / (2 * PC + 1e-9) END AS ratio_metric,
          CASE WHEN isfinite(PQP / (PIP + 1e-9)) THEN PQP / (PIP + 1e-9) END AS qsqm, TOW - RX_time AS tow_rx_diff, PC - sqrt(PIP * PIP + PQP * PQP) AS pc_residual,
-         CASE WHEN channel IS NOT NULL THEN coalesce(Pseudorange_m - lag(Pseudorange_m) OVER (PARTITION BY log_id, channel ORDER BY time, ingest_ts), 0) + Carrier_Doppler_hz * 0.1903e0 END AS doppler_pseudo_residual
+         CASE WHEN channel IS NOT NULL THEN coalesce(Pseudorange_m - lag(Pseudorange_m) OVER (PARTITION BY log_id, channel ORDER BY time, ingest_ts, PRN NULLS FIRST, Carrier_Doppler_hz NULLS FIRST, Pseudorange_m NULLS FIRST, RX_time NULLS FIRST, TOW NULLS FIRST, Carrier_phase NULLS FIRST, EC NULLS FIRST, LC NULLS FIRST, PC NULLS FIRST, PIP NULLS FIRST, PQP NULLS FIRST, TCD NULLS FIRST, CN0 NULLS FIRST), 0) + Carrier_Doppler_hz * 0.1903e0 END AS doppler_pseudo_residual
   FROM surviving)
 SELECT log_id, time,
   CAST(count(*) FILTER (WHERE PC > 0) AS BIGINT) AS is_active_sum,

@@ -210,7 +210,7 @@ def channel_idle_spells(spark: SparkSession, data_dir: str, chunk_ms: int = DEFA
     rows = _series_rows(spark, data_dir)
     inactive = ~F.coalesce(F.col("PC") > 0, F.lit(False))
     pos = ordered_positions(
-        rows.select(*ROW_KEYS, inactive.alias("_inactive")),
+        rows.select(*SERIES_KEYS, *SERIES_ORDER, inactive.alias("_inactive")),
         SERIES_KEYS,
         SERIES_ORDER,
         F.floor(F.col("time") / F.lit(chunk_ms)),

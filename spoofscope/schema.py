@@ -31,7 +31,10 @@ CLOCKS = ("RX_time", "TOW")
 ROLLUP_MEASURES = tuple(m for m in MEASURES if m not in CLOCKS)
 
 SERIES_KEYS = ("log_id", "channel")
-SERIES_ORDER = ("time", "ingest_ts")
+# Rows are ordered by epoch, then arrival; rows equal in both (copies that differ
+# in a field) are ordered by their parsed fields, NULL first, so that every
+# run gives the same series.
+SERIES_ORDER = ("time", "ingest_ts", "PRN", *MEASURES)
 EPOCH_KEYS = ("log_id", "time")
 
 # Typed tracking row, as the ingest step writes it.

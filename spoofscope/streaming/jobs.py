@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spoofscope.operators import cleaning, scoring, store
 from spoofscope.operators.quality import ALLOWED_LATENESS_S, delay_seconds
 from spoofscope.session import shared_dir
+from spoofscope.sources import bundle as bundles
 from spoofscope.sources.tables import MEMBER_PROBS_SCHEMA, TRACKING_SCHEMA, read_table, table_path
 
 FILES_PER_TRIGGER = 1
@@ -49,12 +50,22 @@ def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     return rows.groupBy(*keys).agg(F.max_by(payload, F.col("batch")).alias("_r")).select("_r.*")
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Table ``name`` as a file stream with a declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is picked from its folder by name.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    fs, p = bundles._fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+
+
 def tracking_stream(spark: SparkSession, data_dir: str, name: str = "tracking_log") -> DataFrame:
-    return (
-        spark.readStream.schema(TRACKING_SCHEMA)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(table_path(data_dir, name))
-    )
+    return table_stream(spark, data_dir, name, TRACKING_SCHEMA)
 
 
 def stream_ingest_tracking(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -134,11 +145,7 @@ def stream_flag_epochs(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     work = work_dir or shared_dir(spark, "stream_flag_epochs", unique=True)
     pairs = F.broadcast(scoring.loaded_fold_pairs(read_table(spark, data_dir, "model_runs")))
-    probs = (
-        spark.readStream.schema(MEMBER_PROBS_SCHEMA)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(table_path(data_dir, "member_probs"))
-    )
+    probs = table_stream(spark, data_dir, "member_probs", MEMBER_PROBS_SCHEMA)
     agg = probs.join(pairs, ["run_id", "fold"], "inner").groupBy("run_id", "log_id", "time").agg(
         F.avg("prob").alias("prob"), F.count(F.lit(1)).cast("int").alias("n_models"), F.first("threshold_used").alias("threshold")
     )

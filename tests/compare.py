@@ -65,8 +65,15 @@ def compare_frames(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9, abs
     cols = list(got.columns)
     g = [tuple(_norm(v) for v in row) for row in got[cols].itertuples(index=False)]
     w = [tuple(_norm(v) for v in row) for row in want[cols].itertuples(index=False)]
+    def fmt(x):
+        if isinstance(x, float) and x.is_integer():
+            return str(int(x))
+        if isinstance(x, float):
+            return f"{x:.6g}"
+        return str(x)
+
     def key(r):
-        return tuple((x is None, f"{float(x):.10g}" if isinstance(x, (int, float)) and not isinstance(x, bool) else str(x)) for x in r)
+        return tuple((x is None, fmt(x)) for x in r)
 
     g.sort(key=key)
     w.sort(key=key)
