@@ -73,7 +73,7 @@ def test_consistency_residual_first_row(spark):
     (np.ones(16), 3.906890596), (np.arange(1, 17), 3.091579593), (np.r_[np.zeros(8), np.ones(8)], 2.679182653),
     (np.tile([1, -1], 8), 3.864231247), (np.r_[np.zeros(15), 1], 2.219220801),
 ])
-def test_wavelet_reference_values(window, expected):
+def test_wavelet_known_values(window, expected):
     assert abs(wavelet.entropy_numpy(window) - expected) < 1e-8
 
 
