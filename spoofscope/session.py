@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,22 @@ def local_session(
     )
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
+def _work_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir`` of the session; in local mode only, a fresh folder when it is unset."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_FALLBACK:
+            _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="spoofscope-")
+        return _LOCAL_FALLBACK[app]
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+
+
 def shared_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A folder under the cluster's shared ``spark.checkpoint.dir``.
 
@@ -42,11 +59,7 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     machine-local temporary folder, so a lost executor or a restarted job can
     read them back. With ``unique`` a fresh sub-folder is returned per call.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    base = _work_root(spark)
     path = "/".join([base.rstrip("/"), "spoofscope", *parts])
     if unique:
         path = f"{path}/{uuid.uuid4().hex}"
