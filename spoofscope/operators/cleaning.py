@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spoofscope.functions.parsing import parse_number
-from spoofscope.schema import MEASURES, REQUIRED, TEXT_NUMERIC
+from spoofscope.schema import REQUIRED, TEXT_NUMERIC
 
 
 def parse_measures(raw: DataFrame) -> DataFrame:
@@ -84,7 +84,3 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
         .when(typed["Pseudorange_m"].isNull(), F.lit("bad_pseudorange"))
     )
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
-def measure_columns() -> tuple[str, ...]:
-    return MEASURES

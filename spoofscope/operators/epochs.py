@@ -93,10 +93,7 @@ def _residual_only(df: DataFrame, w) -> DataFrame:
 
 def with_consistency_residual(rows: DataFrame, chunk_ms: int | None = DEFAULT_CHUNK_MS) -> DataFrame:
     """Rows plus ``doppler_pseudo_residual`` (NULL on rows without a channel)."""
-    with_ch = rows.where(F.col("channel").isNotNull())
-    no_ch = rows.where(F.col("channel").isNull()).withColumn("doppler_pseudo_residual", F.lit(None).cast("double"))
-    done = chunked_windows(with_ch, SERIES_KEYS, SERIES_ORDER, _residual_only, lookback=1, chunk_ms=chunk_ms)
-    return done.unionByName(no_ch)
+    return chunked_windows(rows, SERIES_KEYS, SERIES_ORDER, _residual_only, lookback=1, chunk_ms=chunk_ms)
 
 
 def cross_channel_stats(rows: DataFrame, chunk_ms: int | None = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -181,14 +178,8 @@ def channel_feature_rows(rows: DataFrame, chunk_ms: int | None = DEFAULT_CHUNK_M
     Rows without a channel get no series features (NULL), as they belong to no series.
     """
     metrics = series.with_signal_metrics(rows)
-    with_ch = metrics.where(F.col("channel").isNotNull())
     fills = series.lag_fills(series.TEMPORAL_COLUMNS, "forward" if causal else "back", by_step=True)
-    done = series.run_series(with_ch, series.channel_compute, fills=fills, chunk_ms=chunk_ms)
-    no_ch = metrics.where(F.col("channel").isNull())
-    for c in done.columns:
-        if c not in no_ch.columns:
-            no_ch = no_ch.withColumn(c, F.lit(None).cast("double"))
-    return done.unionByName(no_ch.select(*done.columns))
+    return series.run_series(metrics, series.channel_compute, fills=fills, chunk_ms=chunk_ms)
 
 
 def channel_features(rows: DataFrame, chunk_ms: int | None = DEFAULT_CHUNK_MS, causal: bool = False) -> DataFrame:
@@ -206,8 +197,7 @@ def epoch_features(rows: DataFrame, label: str | None = "spoofed", chunk_ms: int
 
     The cross-channel statistics are constant within an epoch, so their
     roll-up is computed inside the same aggregate: mean, maximum and minimum
-    equal the statistic and the deviation is 0. Two shuffles in all: one by
-    (series, chunk) for the windows and one by epoch for the roll-up.
+    equal the statistic and the deviation is 0.
     """
     feats = channel_feature_rows(rows, chunk_ms, causal)
     aggs = rollup_aggs(CHANNEL_FEATURES)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoofscope.functions import grid
-from spoofscope.operators.joins import checked_broadcast
 
 DEFAULT_THRESHOLD = 0.5
 CLASS_NAMES = ("Authentic (0)", "Spoofed (1)")
@@ -80,7 +79,7 @@ def best_threshold(sweep: DataFrame, key: str = "run_id") -> DataFrame:
 
 def confusion_matrix(scores: DataFrame, best: DataFrame) -> DataFrame:
     """Per run: confusion counts at 0.5 ('default') and at the tuned threshold ('tuned')."""
-    tuned = scores.join(checked_broadcast(best.select("run_id", F.col("threshold").alias("_t"))), "run_id", "inner")
+    tuned = scores.join(best.select("run_id", F.col("threshold").alias("_t")), "run_id", "inner")
     d = confusion_counts(scores, ["run_id"], F.lit(DEFAULT_THRESHOLD)).select(
         "run_id", F.lit("default").alias("kind"), F.lit(DEFAULT_THRESHOLD).alias("threshold"), "tn", "fp", "fn", "tp"
     )

@@ -6,21 +6,18 @@ large share of all rows, so such a window would not scale. This module splits
 every series into chunks of ``chunk_ms`` milliseconds of ``time`` and keeps
 the results exact:
 
-1. One full shuffle by (series, chunk) computes every window inside its chunk.
-   Rows after the first ``lookback`` of a chunk are then final, because every
-   supported window looks back at most ``lookback`` rows.
-2. The first ``lookback`` rows of each chunk that has a predecessor (the
-   "head") are recomputed together with the last rows of the preceding chunks
-   (the "halo"), counted by rows, not by time, so gaps in time are handled.
-   This pass moves about ``2 * lookback`` rows per chunk, a small fraction of
-   the data.
+1. A narrow count per (series, time slice) tells which slices hold the last
+   ``lookback`` rows before each chunk, counted by rows, so that gaps in time
+   are handled.
+2. Rows of these slices are copied into the chunk that looks back at them. One
+   shuffle by (series, chunk) then computes every window, and the copies are
+   dropped.
 3. Fills that may reach arbitrarily far (back-fill from later rows, forward
-   fill from earlier rows) are finished with a per-chunk summary table: the
-   first and last non-NULL value of each chunk, carried across chunks by a
-   window over that small table.
+   fill from earlier rows) are finished with a per-chunk table: the first and
+   last non-NULL value of each chunk, carried across chunks.
 
-The same chunk table also yields exact global row positions
-(:func:`ordered_positions`) without ever ordering a whole series in one task.
+Nothing is stored on the way. :func:`ordered_positions` numbers rows within
+long groups by the same idea, :func:`global_positions` numbers a whole table.
 """
 
 from __future__ import annotations
@@ -33,14 +30,15 @@ from pyspark.sql import functions as F
 
 from spoofscope.session import ensure_checkpoint_dir
 
-# Ten minutes of a 1 Hz channel is 600 rows; the head pass then touches ~3% of rows.
+# Ten minutes of a 1 Hz channel is 600 rows.
 DEFAULT_CHUNK_MS = 600_000
+# Chunks are counted and copied by slices of a twentieth: about 5% of rows are copied.
+SLICES_PER_CHUNK = 20
 
 _CH = "_chunk"
-_TCH = "_tchunk"
+_SLICE = "_slice"
+_OWN = "_own_chunk"
 _POS = "_pos"
-_N = "_n"
-_ROLE = "_role"
 
 
 @dataclass(frozen=True)
@@ -60,25 +58,13 @@ class Fill:
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def _chunk_col(time_col: str, chunk_ms: int) -> Column:
-    return F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("long")
-
-
-def _within_fill(f: Fill, w: WindowSpec, only: Column | None = None) -> Column:
+def _within_fill(f: Fill, w: WindowSpec) -> Column:
     src = F.col(f.source)
     if f.direction == "back":
-        return F.expr(f"lead(`{f.source}`) IGNORE NULLS").over(w)
-    if only is not None:
-        src = F.when(only, src)
+        return F.coalesce(src, F.expr(f"lead(`{f.source}`) IGNORE NULLS").over(w))
     return F.last(src, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back (lineage cut)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def plain_windows(
     df: DataFrame,
     keys: Sequence[str],
@@ -90,27 +76,23 @@ def plain_windows(
     w = Window.partitionBy(*keys).orderBy(*order)
     out = compute(df, w)
     keep = [c for c in out.columns if c in df.columns or not c.startswith("_")]
-    if fills:
-        out = out.select("*", *[_within_fill(f, w).alias(f"_w_{f.out}") for f in fills])
-        return out.select(*keep, *[_finish_plain(f).alias(f.out) for f in fills])
-    return out.select(*keep)
-
-
-def _finish_plain(f: Fill) -> Column:
-    if f.direction == "back":
-        return F.coalesce(F.col(f.source), F.col(f"_w_{f.out}"))
-    return F.col(f"_w_{f.out}")
-
-
-def _first_last(df: DataFrame, part: Sequence[str], fills: Sequence[Fill], tag: str) -> DataFrame:
-    """Per chunk: first and last non-NULL value of each fill source, by position."""
-    aggs = []
-    for f in fills:
-        src = F.col(f.source)
-        pair = F.when(src.isNotNull(), F.struct(F.col(_POS).alias("p"), src.alias("v")))
-        aggs.append(F.min(pair).getField("v").alias(f"_fn{tag}_{f.out}"))
-        aggs.append(F.max(pair).getField("v").alias(f"_ln{tag}_{f.out}"))
-    return df.groupBy(*part).agg(*aggs)
+    return out.select(*keep, *[_within_fill(f, w).alias(f.out) for f in fills])
+
+
+def _slices_looked_at(rows: DataFrame, keys: Sequence[str], per_chunk: int, lookback: int) -> DataFrame:
+    """Slices with rows among the last ``lookback`` before later chunks, and these chunks (``_copies``)."""
+    along = Window.partitionBy(*keys).orderBy(_SLICE)
+    counts = rows.groupBy(*keys, _SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    upto = counts.withColumn("_upto", F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    ahead = F.struct(F.floor(F.col(_SLICE) / per_chunk).alias("chunk"), (F.col("_upto") - F.col("_n")).alias("before"))
+    # Every slice listed has a row, so chunks further than `lookback` slices away can't look back here.
+    listed = upto.withColumn("_ahead", F.collect_list(ahead).over(along.rowsBetween(1, lookback)))
+    near = F.filter(
+        "_ahead",
+        lambda a: (a["chunk"] > F.floor(F.col(_SLICE) / per_chunk)) & (a["before"] - F.col("_upto") < lookback),
+    )
+    copies = listed.select(*keys, _SLICE, F.array_distinct(F.transform(near, lambda a: a["chunk"])).alias("_copies"))
+    return copies.where(F.size("_copies") > 0)
 
 
 def chunked_windows(
@@ -127,136 +109,89 @@ def chunked_windows(
 
     ``compute(df, w)`` adds columns using window ``w`` only with frames that
     look back at most ``lookback`` rows (``lag`` up to ``lookback``, frames
-    ``rowsBetween(-lookback, 0)`` or shorter) and never ahead. ``keys`` must
-    not be NULL and ``order`` must start with ``time_col``. ``fills`` are
-    completed along the whole series. With ``chunk_ms=None`` whole series are
-    windowed at once (:func:`plain_windows`).
+    ``rowsBetween(-lookback, 0)`` or shorter) and never ahead. ``order`` must
+    start with ``time_col``. Rows with a NULL key belong to no series and get
+    NULL in every added column. ``fills`` are completed along the whole series.
+    With ``chunk_ms=None`` whole series are windowed at once
+    (:func:`plain_windows`; keys must then not be NULL).
     """
     if chunk_ms is None:
         return plain_windows(df, keys, order, compute, fills)
 
-    base_cols = list(df.columns)
     keys = list(keys)
-    part = [*keys, _CH]
-    d = df.withColumn(_CH, _chunk_col(time_col, chunk_ms))
-
-    # Pass 1: one shuffle by (series, chunk), every window inside its chunk.
-    w1 = Window.partitionBy(*part).orderBy(*order)
-    base = d.withColumn(_POS, F.row_number().over(w1)).withColumn(
-        _N, F.count(F.lit(1)).over(Window.partitionBy(*part))
-    )
-    p1 = compute(base, w1)
-    if fills:
-        p1 = p1.select("*", *[_within_fill(f, w1).alias(f"_w_{f.out}") for f in fills])
-    feature_cols = [c for c in p1.columns if c not in base_cols and not c.startswith("_")]
-    # Pass 1 feeds five consumers; materialise it once in the shared checkpoint
-    # folder so the windows run once and a lost executor does not replay them.
-    p1 = _materialise(p1)
-
-    # Chunk table: one row per (series, chunk); small next to the data.
-    wc = Window.partitionBy(*keys).orderBy(_CH)
-    ct = (
-        p1.groupBy(*part)
-        .agg(F.max(_N).alias("_cnt"))
-        .withColumn("_cum", F.sum("_cnt").over(wc.rowsBetween(Window.unboundedPreceding, 0)))
+    slice_ms = max(1, chunk_ms // SLICES_PER_CHUNK)
+    per_chunk = max(1, chunk_ms // slice_ms)
+    sliced = df.withColumn(_SLICE, F.floor(F.col(time_col) / slice_ms))
+    looked_at = _slices_looked_at(sliced.dropna(subset=keys), keys, per_chunk, lookback)
+    own = F.floor(F.col(_SLICE) / per_chunk)
+    dealt = (
+        sliced.join(looked_at, [*keys, _SLICE], "left")
+        .withColumn(_OWN, own)
+        .withColumn(_CH, F.explode(F.concat(F.array(own), F.coalesce("_copies", F.array().cast("array<bigint>")))))
+        .drop("_copies", _SLICE)
     )
-    # Halo pairs: chunk _src lends its last _budget rows to the head of chunk _tchunk.
-    lagged = ct.select(
-        *keys,
-        F.col(_CH).alias(_TCH),
-        (F.col("_cum") - F.col("_cnt")).alias("_before"),
-        *[F.lag(_CH, j).over(wc).alias(f"_ls{j}") for j in range(1, lookback + 1)],
-        *[F.lag("_cum", j).over(wc).alias(f"_lc{j}") for j in range(1, lookback + 1)],
-    )
-    prev = [F.struct(F.col(f"_ls{j}").alias("src"), F.col(f"_lc{j}").alias("cum")) for j in range(1, lookback + 1)]
-    pairs = (
-        lagged.select(*keys, _TCH, "_before", F.explode(F.array(*prev)).alias("_s"))
-        .where(F.col("_s.src").isNotNull())
-        .select(
-            *keys,
-            F.col(_TCH),
-            F.col("_s.src").alias("_src"),
-            (F.lit(lookback) - (F.col("_before") - F.col("_s.cum"))).alias("_budget"),
-        )
-        .where(F.col("_budget") >= 1)
-    )
-    targets = pairs.select(*keys, F.col(_TCH).alias(_CH)).distinct()
-
-    raw_cols = [*base_cols, _CH, _POS, _N]
-    heads = p1.where(F.col(_POS) <= lookback)
-    tails = p1.where(F.col(_N) - F.col(_POS) + 1 <= lookback).select(*raw_cols)
-
-    # Pass 2: heads of chunks with a predecessor, recomputed over the halo.
-    head_in = (
-        heads.select(*raw_cols)
-        .join(targets, on=part, how="left_semi")
-        .withColumn(_TCH, F.col(_CH))
-        .withColumn(_ROLE, F.lit(1))
-    )
-    halo = (
-        tails.join(pairs.withColumnRenamed("_src", _CH), on=part, how="inner")
-        .where(F.col(_N) - F.col(_POS) + 1 <= F.col("_budget"))
-        .drop("_budget")
-        .withColumn(_ROLE, F.lit(0))
-    )
-    w2 = Window.partitionBy(*keys, _TCH).orderBy(*order)
-    p2 = compute(head_in.unionByName(halo), w2)
-    is_head = F.col(_ROLE) == 1
-    if fills:
-        p2 = p2.select("*", *[_within_fill(f, w2, only=is_head).alias(f"_w_{f.out}") for f in fills])
-    h2 = _materialise(p2.where(is_head))
+    w = Window.partitionBy(*keys, _CH).orderBy(*order)
+    out = compute(dealt, w)
+    features = [c for c in out.columns if c not in df.columns and not c.startswith("_")]
+    in_series = F.lit(True)
+    for k in keys:
+        in_series = in_series & F.col(k).isNotNull()
 
-    first_heads = heads.join(targets, on=part, how="left_anti")
-    non_heads = p1.where(F.col(_POS) > lookback)
-    out_cols = [*base_cols, *feature_cols]
+    def added(columns: Sequence[str]) -> list[Column]:
+        return [F.when(in_series, F.col(c)).alias(c) for c in columns]
 
+    is_own = F.col(_CH) == F.col(_OWN)
     if not fills:
-        return (
-            non_heads.select(*out_cols)
-            .unionByName(first_heads.select(*out_cols))
-            .unionByName(h2.select(*out_cols))
-        )
-
-    # Carry table for the fills: first / last non-NULL per chunk, across chunks.
-    agg_nh = _first_last(non_heads, part, fills, "nh")
-    agg_h = _first_last(h2.select(*part, _POS, *[f.source for f in fills]).unionByName(
-        first_heads.select(*part, _POS, *[f.source for f in fills])), part, fills, "h")
-    carry = ct.select(*part).join(agg_nh, on=part, how="left").join(agg_h, on=part, how="left")
-    nxt = Window.partitionBy(*keys).orderBy(F.desc(_CH)).rowsBetween(Window.unboundedPreceding, -1)
-    prv = Window.partitionBy(*keys).orderBy(_CH).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
+        return out.where(is_own).select(*df.columns, *added(features))
+
+    filled = out.select("*", *[_within_fill(f, w).alias(f.out) for f in fills]).where(is_own)
+    carried = _carried_fills(out.withColumn(_POS, F.row_number().over(w)).where(is_own), keys, fills)
+    same_chunk = F.col(_CH) == carried["_c_chunk"]
+    for k in keys:
+        same_chunk = same_chunk & (filled[k] == carried[f"_c_{k}"])
+    done = filled.join(carried, same_chunk, "left")
+    outs = [F.when(in_series, F.coalesce(F.col(f.out), F.col(f"_carried_{f.out}"))).alias(f.out) for f in fills]
+    return done.select(*[filled[c] for c in df.columns], *added(features), *outs)
+
+
+def _carried_fills(rows: DataFrame, keys: Sequence[str], fills: Sequence[Fill]) -> DataFrame:
+    """Per chunk and fill: the nearest value beyond the chunk, in the fill's direction."""
+    ends = []
     for f in fills:
-        fn = F.coalesce(F.col(f"_fnh_{f.out}"), F.col(f"_fnnh_{f.out}"))
-        ln = F.coalesce(F.col(f"_lnnh_{f.out}"), F.col(f"_lnh_{f.out}"))
-        if f.direction == "back":
-            carry_cols.append(F.last(fn, ignorenulls=True).over(nxt).alias(f"_c_{f.out}"))
-            carry_cols.append(F.col(f"_fnnh_{f.out}").alias(f"_k_{f.out}"))
-        else:
-            carry_cols.append(F.last(ln, ignorenulls=True).over(prv).alias(f"_c_{f.out}"))
-            carry_cols.append(F.col(f"_lnh_{f.out}").alias(f"_k_{f.out}"))
-    carry = carry.select(*part, *carry_cols)
-
-    def finish(rows: DataFrame, kind: str) -> DataFrame:
-        joined = rows.join(carry, on=part, how="left")
-        outs = []
-        for f in fills:
-            src, within = F.col(f.source), F.col(f"_w_{f.out}")
-            carried, chunk_part = F.col(f"_c_{f.out}"), F.col(f"_k_{f.out}")
-            if f.direction == "back":
-                # A recomputed head continues into the rest of its own chunk first.
-                chain = [src, within, chunk_part, carried] if kind == "head" else [src, within, carried]
-            elif kind == "body":
-                # Only the first rows of a chunk can miss a value seen in pass 1.
-                chain = [within, chunk_part, carried]
-            else:
-                chain = [within, carried]
-            outs.append(F.coalesce(*chain).alias(f.out))
-        return joined.select(*out_cols, *outs)
-
-    return (
-        finish(non_heads, "body")
-        .unionByName(finish(first_heads, "first"))
-        .unionByName(finish(h2, "head"))
+        value = F.when(F.col(f.source).isNotNull(), F.struct(F.col(_POS), F.col(f.source).alias("v")))
+        ends.append((F.min(value) if f.direction == "back" else F.max(value))["v"].alias(f"_end_{f.out}"))
+    chunks = rows.groupBy(*keys, _CH).agg(*ends)
+    later = Window.partitionBy(*keys).orderBy(F.desc(_CH)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(_CH).rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.col(_CH).alias("_c_chunk"),
+        *[
+            F.last(f"_end_{f.out}", ignorenulls=True).over(later if f.direction == "back" else earlier).alias(f"_carried_{f.out}")
+            for f in fills
+        ],
+    )
+
+
+def global_positions(df: DataFrame, order: Sequence[str], position: str, total: str) -> DataFrame:
+    """Add the 1-based position of each row of the whole table in ``order``, and the number of rows.
+
+    Sampled ranges of ``order`` are numbered on their own and offset by the
+    sizes of the ranges before them, so tasks stay even however the values of
+    ``order`` crowd. The ranged rows are stored once, as a range is only known
+    by the partition that holds it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    )
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn("_at", local).join(offsets, "_range").select(
+        *df.columns, (F.col("_before") + F.col("_at")).cast("long").alias(position), F.col("_all").cast("long").alias(total)
     )
 
 

@@ -6,7 +6,7 @@ models the bundle loads, studies the score distribution, chooses the
 effective threshold and gives every raw epoch of the log a verdict.
 
 Per-job statistics are computed by ``groupBy`` with partial aggregation and
-joined back through a size-checked broadcast, so a log that holds a large
+joined back (adaptive execution picks the join from real sizes), so a log that holds a large
 share of the rows is never gathered into one task.
 """
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spoofscope.operators.joins import checked_broadcast
 from spoofscope.operators.ordered import ordered_positions
 
 MAX_FOLDS = 5
@@ -60,7 +59,7 @@ def loaded_fold_pairs(runs: DataFrame) -> DataFrame:
 
 def ensemble_score(member_probs: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean probability over the loaded fold models per (run_id, log_id, time)."""
-    pairs = checked_broadcast(loaded_fold_pairs(runs).select("run_id", "fold"))
+    pairs = loaded_fold_pairs(runs).select("run_id", "fold")
     return (
         member_probs.join(pairs, ["run_id", "fold"], "inner")
         .groupBy("run_id", "log_id", "time")
@@ -103,7 +102,7 @@ def approx_score_percentiles(scores: DataFrame, accuracy: int = 10_000) -> DataF
 
 def score_exceedance(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Per job: epochs above each fixed cutoff and above the bundle's threshold, with percentages."""
-    thr = checked_broadcast(job_thresholds(runs))
+    thr = job_thresholds(runs)
     s = scores.join(thr, "run_id", "inner")
     aggs = [F.count(F.lit(1)).alias("_n"), F.first("threshold").alias("_t"),
             F.count_if(F.col("prob") > F.col("threshold")).alias("_above_t")]
@@ -138,7 +137,7 @@ def job_ranges(scores: DataFrame) -> DataFrame:
 def score_histogram(scores: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Per job: 50 equal-width bins over [min, max], last bin closed, empty bins kept."""
     ranges = job_ranges(scores) if ranges is None else ranges
-    r = checked_broadcast(ranges.select(*JOB, "_a", "_b"))
+    r = ranges.select(*JOB, "_a", "_b")
     a, b, p = F.col("_a"), F.col("_b"), F.col("prob")
     guess = F.floor((p - a) / ((b - a) / F.lit(float(HIST_BINS)))).cast("int")
     guess = F.least(F.greatest(guess, F.lit(0)), F.lit(HIST_BINS - 1))
@@ -165,7 +164,7 @@ def valley_threshold(scores: DataFrame, runs: DataFrame, fallback: bool = True)
     ``fallback=False`` the bundle's threshold is always kept.
     """
     ranges = job_ranges(scores)
-    thr = checked_broadcast(job_thresholds(runs))
+    thr = job_thresholds(runs)
     jobs = ranges.join(thr, "run_id", "inner")
     if not fallback:
         return jobs.select(*JOB, "threshold", "max_prob", F.col("threshold").alias("effective"), F.lit("kept").alias("rule"))
@@ -192,7 +191,7 @@ def valley_threshold(scores: DataFrame, runs: DataFrame, fallback: bool = True)
 
 def apply_threshold(scores: DataFrame, effective: DataFrame) -> DataFrame:
     """Spoofed = 1 when the ensemble probability is strictly above the job's effective threshold."""
-    eff = checked_broadcast(effective.select(*JOB, "effective"))
+    eff = effective.select(*JOB, "effective")
     return scores.join(eff, list(JOB), "inner").select(
         *JOB, "time", "prob", "effective", (F.col("prob") > F.col("effective")).cast("int").alias("Spoofed")
     )
@@ -202,7 +201,7 @@ def complete_timeline(verdicts: DataFrame, raw_scoring: DataFrame) -> DataFrame:
     """Every raw epoch of each scored log (NULL time once) gets a verdict; lost epochs are not spoofed."""
     jobs = verdicts.select(*JOB).distinct()
     epochs = raw_scoring.select("log_id", "time").distinct()
-    grid = epochs.join(checked_broadcast(jobs), "log_id", "inner")
+    grid = epochs.join(jobs, "log_id", "inner")
     v = verdicts.select(*JOB, "time", F.col("Spoofed").alias("_s"), F.col("prob").alias("_c"), F.lit(True).alias("_hit"))
     out = grid.join(v, [*JOB, "time"], "left")
     return out.select(

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from spoofscope.functions import signal, wavelet
@@ -158,7 +158,7 @@ def run_series(
     order: Sequence[str] = SERIES_ORDER,
     lookback: int = LOOKBACK,
 ) -> DataFrame:
-    """Run a feature ``compute`` over channel series (rows need non-NULL keys and time).
+    """Run a feature ``compute`` over channel series (rows need a time).
 
     ``lookback`` is the longest look-back of ``compute`` in rows; a smaller
     value makes the chunk-boundary pass smaller.
@@ -191,7 +191,3 @@ def channel_compute(df: DataFrame, w: WindowSpec) -> DataFrame:
     out = df.select("*", *residual_columns(w))
     out = temporal_compute()(out, w)
     return _entropy_stage(out, w, ENTROPY_COLUMNS)
-
-
-def series_window() -> WindowSpec:
-    return Window.partitionBy(*SERIES_KEYS).orderBy(*SERIES_ORDER)
