@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoofscope.functions import grid
+from spoofscope.operators.ordered import ordered_positions
 
 DEFAULT_THRESHOLD = 0.5
+# Time slice in which the epochs of a run are numbered; any width gives the same attacks.
+CHUNK_MS = 3_600_000
 CLASS_NAMES = ("Authentic (0)", "Spoofed (1)")
 
 
@@ -162,3 +165,30 @@ def oof_evaluation(scores: DataFrame) -> DataFrame:
         "weighted_f1_default",
         "weighted_f1_tuned",
     )
+
+
+def attack_catch_report(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per run and true attack: its span, epochs and alarms, and how long after its start it was first noticed.
+
+    An attack is a maximal run of consecutive epochs with label 1. Exact
+    positions and the running count of attacked epochs keep their difference
+    within an attack, so no task orders a whole run.
+    """
+    attacked = F.coalesce(F.col("label") == 1, F.lit(False))
+    placed = ordered_positions(
+        scores, ["run_id"], ["time"], F.floor(F.col("time") / CHUNK_MS), counters=[("_attacked", attacked)]
+    )
+    noticed = F.when(F.col("prob") > F.col("threshold"), F.col("time"))
+    rows = placed.where(attacked).join(thresholds.select("run_id", "threshold"), "run_id")
+    return (
+        rows.groupBy("run_id", (F.col("position") - F.col("_attacked")).alias("_attack"))
+        .agg(
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
+            F.count(F.lit(1)).alias("epochs"),
+            F.count(noticed).alias("alarms"),
+            F.min(noticed).alias("first_alarm_time"),
+        )
+        .drop("_attack")
+        .withColumn("delay_ms", F.col("first_alarm_time") - F.col("start_time"))
+    )

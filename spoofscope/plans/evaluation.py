@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoofscope.operators import folds, importance, metrics
+from spoofscope.operators import folds, importance, metrics, scoring
 from spoofscope.session import shared_dir
 from spoofscope.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: the 20 features of highest mean gain."""
     return importance.top_features(mean_feature_gain(spark, data_dir))
 
+
+def attack_catch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which true attacks the held-out scores would have caught, and how soon."""
+    runs = scoring.job_thresholds(read_table(spark, data_dir, "model_runs"))
+    return metrics.attack_catch_report(read_table(spark, data_dir, "fold_scores"), runs)

@@ -43,10 +43,13 @@ def ingest_tracking_log(spark: SparkSession, data_dir: str, out_dir: str | None
 def upsert_tracking_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge accepted tracking rows into the keyed store; later arrivals replace earlier ones.
 
-    Rows are merged as one batch per arrival day, all in one write; merging
-    the same input again rewrites the same batches and changes nothing.
+    ``store_dir`` may hold earlier merges. Merging the same input again changes nothing.
     """
     path = store_dir or shared_dir(spark, "tracking_store", unique=True)
-    rows = store.accepted_with_text(tracking_log(spark, data_dir))
-    store.merge_into_store(path, rows.withColumn("batch", F.date_format("ingest_ts", "yyyyMMdd")))
+    store.merge_into_store(path, store.accepted_with_text(tracking_log(spark, data_dir)))
     return store.read_store(spark, path)
+
+
+def compact_tracking_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rewrite the store so that each key is stored once, since every read otherwise sifts all batches ever merged."""
+    return store.compact_store(spark, store_dir)

@@ -6,15 +6,20 @@ and returns the result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spoofscope.functions import signal
+from spoofscope.functions.parsing import parse_number
 from spoofscope.operators import cleaning, epochs, folds, quality, series
 from spoofscope.operators.ordered import DEFAULT_CHUNK_MS, ordered_positions
-from spoofscope.schema import SERIES_KEYS, SERIES_ORDER
+from spoofscope.schema import CLOCKS, EPOCH_KEYS, SERIES_KEYS, SERIES_ORDER
 from spoofscope.session import ensure_checkpoint_dir
-from spoofscope.sources.tables import scoring_log, tracking_log
+from spoofscope.sources.tables import read_csv_logs, scoring_log, tracking_log
+
+log = logging.getLogger(__name__)
 
 ROW_KEYS = ("log_id", "channel", "time", "ingest_ts")
 
@@ -41,15 +46,13 @@ def parse_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_measures(tracking_log(spark, data_dir))
 
 
-def drop_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rows with both Doppler and pseudorange; the dropped count is observed.
+def drop_corrupt_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Parsed rows with both Doppler and pseudorange.
 
-    ``drop_corrupt_rows.observation.get`` holds ``rows`` and ``dropped_rows``
-    once the result has been computed.
+    ``observation``, if given, holds ``rows`` and ``dropped_rows`` once the
+    result has been computed.
     """
-    obs = Observation("drop_corrupt_rows")
-    drop_corrupt_rows.observation = obs
-    return cleaning.drop_corrupt(cleaning.parse_measures(tracking_log(spark, data_dir)), obs)
+    return cleaning.drop_corrupt(cleaning.parse_measures(tracking_log(spark, data_dir)), observation)
 
 
 def corrupt_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +117,27 @@ def epoch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return epochs.epoch_rollup(_timed_rows(spark, data_dir))
 
 
+def rollup_csv_logs(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Labeled receiver logs from headed CSV files: every measure they hold, rolled up to epochs.
+
+    All columns but the keys, ``PRN``, the label and the arrival time are
+    measures, whatever their names and order. The number of corrupt rows
+    dropped is logged.
+    """
+    raw = read_csv_logs(spark, csv_path)
+    measures = [c for c in raw.columns if c not in ("log_id", "time", "channel", "PRN", "spoofed", "ingest_ts")]
+    rows = raw.select(
+        "log_id",
+        F.expr("try_cast(time AS BIGINT)").alias("time"),
+        *[parse_number(c).alias(c) for c in measures],
+        F.expr("try_cast(spoofed AS INT)").alias("spoofed"),
+    )
+    log.info("%s: %d corrupt rows dropped", csv_path, rows.where(~cleaning.valid_required()).count())
+    kept = cleaning.drop_corrupt(rows).where(F.col("time").isNotNull())
+    rolled = [m for m in measures if m not in CLOCKS]
+    return kept.groupBy(*EPOCH_KEYS).agg(*epochs.rollup_aggs(rolled), epochs.label_agg())
+
+
 def epoch_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """An epoch is spoofed if any of its surviving rows is."""
     return epochs.epoch_label(_timed_rows(spark, data_dir))

@@ -14,11 +14,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spoofscope.operators import cleaning, epochs, folds, metrics, model, scoring
 from spoofscope.operators.importance import mean_feature_gain, top_features
+from spoofscope.operators.trees import ensemble_scores
 from spoofscope.session import shared_dir
 from spoofscope.sources import bundle as bundles
 from spoofscope.sources import sinks
@@ -28,15 +29,17 @@ log = logging.getLogger(__name__)
 
 
 def _fingerprint(spark: SparkSession, path: str, *extra: object) -> str:
-    fs, p = bundles._fs(spark, path)
-    summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    text = "|".join(str(x) for x in (fs.makeQualified(p).toString(), summary.getLength(), status.getModificationTime(), *extra))
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    """A key of the files below ``path`` (names, sizes, times) and of ``extra``."""
+    fs, root = bundles.file_system(spark, path)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join([*sorted(found), *map(str, extra)]).encode()).hexdigest()[:16]
 
 
 def _stored(spark: SparkSession, path: str, build) -> DataFrame:
-    if not bundles.path_exists(spark, f"{path}/_COMPLETE"):
+    if not bundles.path_exists(spark, f"{path}/{bundles.COMPLETE}"):
         sinks.write_parquet(build(), path)
         bundles.mark_complete(spark, path)
     return spark.read.parquet(path)
@@ -96,7 +99,7 @@ def trained_detector(spark: SparkSession, data_dir: str, params: model.BoostPara
     if memo in _TRAINED:
         return _TRAINED[memo]
     path = shared_dir(spark, "bundles", key)
-    if not bundles.path_exists(spark, f"{path}/_COMPLETE"):
+    if not bundles.path_exists(spark, f"{path}/{bundles.COMPLETE}"):
         _train(spark, data_dir, params, path, int(key[:15], 16))
     models, thr, names, run = bundles.load_bundle(spark, path)
     out = TrainedDetector(path, int(run.first()["run_id"]), models, thr, names)
@@ -129,7 +132,10 @@ def _train(spark: SparkSession, data_dir: str, params: model.BoostParams, path:
           params.n_estimators, params.max_depth, params.learning_rate, names)],
         MODEL_RUNS_SCHEMA,
     )
-    bundles.save_bundle(spark, path, models, run)
+    bundles.save_models(models, run, path)
+    for name, report in _reports(spark, path, run_id, names).items():
+        sinks.write_parquet(report, f"{path}/reports/{name}")
+    bundles.mark_complete(spark, path)
     table.unpersist()
 
 
@@ -147,20 +153,18 @@ def train_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the five-fold detector and report each fold's size, class weight and held-out weighted F1.
 
-    Also stored with the bundle: the epoch feature table, all fold models,
-    the tuned threshold and the out-of-fold scores. Classification at 0.5 and
-    at the tuned threshold and the 20 features of highest mean gain are
-    available from :func:`detector_reports`.
+    Stored with the bundle: the epoch feature table, all fold models, the
+    tuned threshold, the out-of-fold scores, and under ``reports/`` the
+    classification at 0.5 and at the tuned threshold and the 20 features of
+    highest mean gain.
     """
     return trained_detector(spark, data_dir).fold_report(spark).orderBy("fold")
 
 
-def detector_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Classification reports at 0.5 and tuned, and the top features of a trained detector."""
-    det = trained_detector(spark, data_dir)
-    oof = det.oof(spark).withColumn("run_id", F.lit(det.run_id))
+def _reports(spark: SparkSession, path: str, run_id: int, feature_names: list[str]) -> dict[str, DataFrame]:
+    oof = spark.read.parquet(f"{path}/oof").withColumn("run_id", F.lit(run_id))
     best = metrics.best_threshold(metrics.threshold_sweep(oof))
-    splits = bundles.split_nodes(spark, det.path, det.run_id, det.feature_names)
+    splits = bundles.split_nodes(spark, path, run_id, feature_names)
     return {
         "classification": metrics.classification_report(metrics.confusion_matrix(oof, best)),
         "top_features": top_features(mean_feature_gain(splits)),
@@ -188,53 +192,82 @@ def fit_from_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.withColumn("bundle_path", F.lit(det.path))
 
 
+def _chosen_run(runs: DataFrame, run_id: int | None) -> Row:
+    """The usable run ``run_id``, by default the one trained last; an error when there is none."""
+    usable = runs.join(scoring.load_model_bundle(runs).where("usable"), "run_id")
+    if run_id is not None:
+        usable = usable.where(F.col("run_id") == run_id)
+    row = usable.orderBy(F.desc("trained_at"), F.desc("run_id")).first()
+    if row is None:
+        raise ValueError(f"no loadable fold model for run {run_id}" if run_id is not None else "no run has a loadable fold model")
+    return row
+
+
+def _log_alignment(feats: DataFrame, run: Row) -> list[str]:
+    names = list(run["feature_names"])
+    rep = model.alignment_report(feats, names)
+    log.info("run %s: features missing (set to 0): %s; extra (dropped): %s", run["run_id"], rep["missing"], rep["extra"])
+    return names
+
+
 def align_features(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The scoring feature table lined up with a run's expected features (absent as 0, extras dropped).
 
     The run is ``run_id`` of ``model_runs``, by default the latest usable one.
     Missing and extra features are logged.
     """
-    runs = read_table(spark, data_dir, "model_runs")
-    usable = scoring.load_model_bundle(runs).where("usable").select("run_id")
-    chosen = runs.join(usable, "run_id")
-    if run_id is not None:
-        chosen = chosen.where(F.col("run_id") == run_id)
-    row = chosen.orderBy(F.desc("trained_at"), F.desc("run_id")).first()
-    if row is None:
-        raise ValueError("no usable run to align features to")
+    run = _chosen_run(read_table(spark, data_dir, "model_runs"), run_id)
     feats = scoring_features(spark, data_dir)
-    names = list(row["feature_names"])
-    rep = model.alignment_report(feats, names)
-    log.info("run %s: %d features missing (set to 0), %d extra dropped", row["run_id"], len(rep["missing"]), len(rep["extra"]))
-    return model.align_features(feats, names).withColumn("run_id", F.lit(row["run_id"]).cast("long"))
+    return model.align_features(feats, _log_alignment(feats, run)).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
 
 
-def detect_spoofing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the unlabeled log with the trained bundle: a verdict and confidence for every raw epoch.
+def detect_spoofing(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score the unlabeled log with a saved bundle: a verdict and confidence for every raw epoch.
 
-    Steps: load the bundle (folds up to the first gap, threshold or 0.5);
-    build and align epoch features, logging missing and extra features;
-    average the fold models' probabilities; keep the threshold or take the
-    histogram valley when no score reaches it; write ``time,Spoofed,Confidence``
-    CSV files with a header plus the score distribution and verdict summary.
+    The bundle is run ``run_id`` of ``model_runs``, by default the usable one
+    trained last; a run without a loadable fold model is an error. Its fold
+    models up to the first gap score the epoch features (absent ones as 0), and
+    its threshold, 0.5 when it has none, gives way to the histogram valley when
+    no score reaches it. ``out_dir`` receives ``time,Spoofed,Confidence`` CSV
+    files, the score distribution and the verdict summary.
     """
-    det = trained_detector(spark, data_dir)
-    models, thr, names, run = bundles.load_bundle(spark, det.path)
+    runs = read_table(spark, data_dir, "model_runs")
+    run = _chosen_run(runs, run_id)
     feats = scoring_features(spark, data_dir)
-    rep = model.alignment_report(feats, names)
-    log.info("bundle %s: %d features missing, %d extra", det.path, len(rep["missing"]), len(rep["extra"]))
-    assembled = model.assemble(feats, names, keep=("log_id", "time"))
-    scored = model.ensemble_probability(assembled, models).select(
-        F.lit(det.run_id).cast("long").alias("run_id"), "log_id", "time", "prob"
-    )
+    _log_alignment(feats, run)
+    own = F.col("run_id") == run["run_id"]
+    trees = read_table(spark, data_dir, "fold_trees").where(own & F.col("fold").isin(run["folds_loaded"])).collect()
+    return _verdicts(spark, data_dir, ensemble_scores(feats, trees), runs.where(own), run["run_id"], out_dir)
+
+
+def detect_with_trained(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As :func:`detect_spoofing`, with the detector trained from the labeled log beside the scoring log."""
+    det = trained_detector(spark, data_dir)
+    models, _, names, run = bundles.load_bundle(spark, det.path)
+    scored = model.ensemble_probability(model.assemble(scoring_features(spark, data_dir), names, keep=("log_id", "time")), models)
+    return _verdicts(spark, data_dir, scored, run, det.run_id, out_dir)
+
+
+def _verdicts(spark: SparkSession, data_dir: str, scored: DataFrame, run: DataFrame, run_id: int, out_dir: str | None) -> DataFrame:
+    """Threshold, complete, report and export the scores of one bundle."""
     out = out_dir or shared_dir(spark, "detections", unique=True)
-    sinks.write_parquet(scored, f"{out}/scores")
-    scored = spark.read.parquet(f"{out}/scores")
-    runs = run.select("run_id", "trained_at", F.lit(thr).alias("threshold"), "folds_saved", "n_estimators",
-                      "max_depth", "learning_rate", "feature_names")
-    eff = scoring.valley_threshold(scored, runs)
-    verdicts = scoring.apply_threshold(scored, eff)
-    timeline = scoring.complete_timeline(verdicts, scoring_log(spark, data_dir))
+    scored = sinks.stored(scored.select(F.lit(run_id).cast("long").alias("run_id"), "log_id", "time", "prob"), f"{out}/scores")
+    eff = sinks.stored(scoring.valley_threshold(scored, run), f"{out}/thresholds")
+    hits = scoring.apply_threshold(scored, eff)
+    # Every raw epoch gets a verdict, also of logs that cleaning lost whole.
+    epochs_ = scoring_log(spark, data_dir).select("log_id", "time").distinct()
+    same = epochs_["log_id"].eqNullSafe(hits["log_id"]) & epochs_["time"].eqNullSafe(hits["time"])
+    timeline = sinks.stored(
+        epochs_.join(hits, same, "left").select(
+            F.lit(run_id).cast("long").alias("run_id"),
+            epochs_["log_id"],
+            epochs_["time"],
+            F.col("Spoofed").isNotNull().alias("scored"),
+            F.coalesce("Spoofed", F.lit(0)).cast("int").alias("Spoofed"),
+            F.coalesce("prob", F.lit(0.0)).alias("Confidence"),
+        ),
+        f"{out}/timeline",
+    )
     sinks.write_parquet(scoring.score_summary(scored), f"{out}/score_summary")
     sinks.write_parquet(scoring.verdict_summary(timeline, eff), f"{out}/verdict_summary")
     sinks.write_verdict_csv(timeline, f"{out}/csv", job_keys=("log_id",))

@@ -21,39 +21,37 @@ from spoofscope.sources.tables import MODEL_RUNS_SCHEMA
 
 MAX_FOLDS = 5
 DEFAULT_THRESHOLD = 0.5
+#: Marker file, written last, of a folder that may be used.
+COMPLETE = "_COMPLETE"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
-    fs, _ = _fs(spark, path)
+    fs, _ = file_system(spark, path)
     jvm = spark.sparkContext._jvm
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE"), True).close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}"), True).close()
 
 
-def save_bundle(spark: SparkSession, path: str, models: dict[int, GBTClassificationModel], run: DataFrame,
-                oof: DataFrame | None = None) -> None:
-    """Save fold models, the run row and optional out-of-fold scores, then mark the bundle complete."""
+def save_models(models: dict[int, GBTClassificationModel], run: DataFrame, path: str) -> None:
+    """Save fold models and the run row; the bundle counts once :func:`mark_complete` has been called."""
     for k, m in sorted(models.items()):
         m.write().overwrite().save(f"{path}/fold={k}")
     run.write.mode("overwrite").parquet(f"{path}/run")
-    if oof is not None:
-        oof.write.mode("overwrite").parquet(f"{path}/oof")
-    mark_complete(spark, path)
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[dict[int, GBTClassificationModel], float, list[str], DataFrame]:
     """Load folds up to the first gap, the threshold (0.5 when none) and the feature list."""
-    if not path_exists(spark, f"{path}/_COMPLETE"):
+    if not path_exists(spark, f"{path}/{COMPLETE}"):
         raise FileNotFoundError(f"no complete detector bundle at {path}")
     run = spark.read.schema(MODEL_RUNS_SCHEMA).parquet(f"{path}/run")
     row = run.first()

@@ -11,6 +11,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, for results with several uses."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_verdict_csv(verdicts: DataFrame, path: str, job_keys=("run_id", "log_id")) -> None:
     """One headed CSV per job under ``path/<key>=<value>/...`` with columns time,Spoofed,Confidence.
 

@@ -73,6 +73,17 @@ TREE_SPLITS_SCHEMA = T.StructType(
     ]
 )
 
+FOLD_TREES_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("fold", T.IntegerType()),
+        T.StructField("tree", T.IntegerType()),
+        T.StructField("features", T.ArrayType(T.StringType())),
+        T.StructField("splits", T.ArrayType(T.DoubleType())),
+        T.StructField("node_values", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 SCHEMAS = {
     "tracking_log": TRACKING_SCHEMA,
     "scoring_log": SCORING_SCHEMA,
@@ -80,6 +91,7 @@ SCHEMAS = {
     "fold_scores": FOLD_SCORES_SCHEMA,
     "member_probs": MEMBER_PROBS_SCHEMA,
     "tree_splits": TREE_SPLITS_SCHEMA,
+    "fold_trees": FOLD_TREES_SCHEMA,
 }
 
 
@@ -101,3 +113,8 @@ def tracking_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_log")
+
+
+def read_csv_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV logs at ``path`` with every field as text, so that junk never fails a file or shifts a field."""
+    return spark.read.option("header", True).csv(path)

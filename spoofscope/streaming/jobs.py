@@ -1,7 +1,7 @@
 """Live jobs on Structured Streaming.
 
 * :func:`stream_ingest_tracking` - accept, quarantine, divert late rows, upsert the keyed store
-* :func:`stream_epoch_stats` - per-epoch cross-channel statistics, bounded by a watermark
+* :func:`stream_epoch_stats` - per-epoch cross-channel statistics of on-time rows
 * :func:`stream_flag_epochs` - verdicts from fold-model probabilities with the bundle's fixed threshold
 """
 
@@ -16,7 +16,9 @@ from spoofscope.session import shared_dir
 from spoofscope.sources import bundle as bundles
 from spoofscope.sources.tables import MEMBER_PROBS_SCHEMA, TRACKING_SCHEMA, read_table, table_path
 
-FILES_PER_TRIGGER = 1
+
+#: What a row adds to its epoch's statistics.
+EPOCH_ROW = ("log_id", "time", "ingest_ts", "CN0", "Carrier_Doppler_hz", "PC")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -43,13 +45,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for every key of an update-mode output table."""
-    rows = spark.read.parquet(path)
-    payload = F.struct(*[F.col(c) for c in rows.columns if c != "batch"])
-    return rows.groupBy(*keys).agg(F.max_by(payload, F.col("batch")).alias("_r")).select("_r.*")
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """Table ``name`` as a file stream with a declared schema.
 
@@ -57,8 +52,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataF
     stored as one file is picked from its folder by name.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-    fs, p = bundles._fs(spark, path)
+    reader = spark.readStream.schema(schema)
+    fs, p = bundles.file_system(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -83,7 +78,7 @@ def stream_ingest_tracking(spark: SparkSession, data_dir: str, work_dir: str | N
         accepted = store.accepted_with_text(batch)
         late = delay_seconds() > ALLOWED_LATENESS_S
         _write_batch(accepted.where(late).drop("_cn0_text"), f"{work}/late", batch_id)
-        store.merge_into_store(f"{work}/store", accepted.where(~late), batch=f"{batch_id:012d}")
+        store.merge_into_store(f"{work}/store", accepted.where(~late), batch=f"stream_{batch_id:012d}")
         batch.unpersist()
 
     _run(tracking_stream(spark, data_dir), handle, f"{work}/checkpoint")
@@ -93,70 +88,68 @@ def stream_ingest_tracking(spark: SparkSession, data_dir: str, work_dir: str | N
 def stream_epoch_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live per-epoch statistics of signal strength, Doppler and correlator power.
 
-    Rows arriving more than 600 s after their epoch are ignored; a 600 s
-    watermark on the epoch time bounds the aggregation state, so an epoch's
-    row is final once the watermark passes it. Updated epochs of each batch
-    are upserted; the result holds each epoch's latest values.
+    Rows arriving more than 600 s after their epoch are ignored, whatever file
+    they come in. Each micro-batch adds its on-time rows, reduced to the
+    columns needed, to a table keyed by batch, so there is no state to grow or
+    expire and files may be read in any order. An epoch is final once arrivals
+    have passed it by 600 s (:func:`settled_epochs`); when the stream has
+    caught up, all epochs are returned.
     """
     work = work_dir or shared_dir(spark, "stream_epoch_stats", unique=True)
-    rows = cleaning.parse_measures(tracking_stream(spark, data_dir))
-    rows = rows.where(cleaning.valid_required() & F.col("time").isNotNull() & (delay_seconds() <= ALLOWED_LATENESS_S))
-    rows = rows.withColumn("_event", F.timestamp_millis("time")).withWatermark("_event", f"{int(ALLOWED_LATENESS_S)} seconds")
-    agg = rows.groupBy("log_id", "_event").agg(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = cleaning.parse_measures(batch)
+        on_time = cleaning.valid_required() & F.col("time").isNotNull() & (delay_seconds() <= ALLOWED_LATENESS_S)
+        _write_batch(rows.where(on_time).select(*EPOCH_ROW), f"{work}/rows", batch_id)
+
+    _run(tracking_stream(spark, data_dir), handle, f"{work}/checkpoint")
+    return epoch_stats(spark.read.parquet(f"{work}/rows"))
+
+
+def epoch_stats(rows: DataFrame) -> DataFrame:
+    """Per (log_id, time): active channels and the spread of signal strength, Doppler and correlator power."""
+    return rows.groupBy("log_id", "time").agg(
         F.count_if(F.col("PC") > 0).alias("active_channels"),
         F.stddev_samp("CN0").alias("CN0_std"),
         F.avg("CN0").alias("CN0_mean"),
         F.max("CN0").alias("CN0_max"),
         F.min("CN0").alias("CN0_min"),
+        (F.max("CN0") - F.min("CN0")).alias("CN0_range"),
         F.stddev_samp("Carrier_Doppler_hz").alias("Carrier_Doppler_hz_std"),
         F.avg("Carrier_Doppler_hz").alias("Carrier_Doppler_hz_mean"),
-        F.max("Carrier_Doppler_hz").alias("_dmax"),
-        F.min("Carrier_Doppler_hz").alias("_dmin"),
+        (F.max("Carrier_Doppler_hz") - F.min("Carrier_Doppler_hz")).alias("Carrier_Doppler_hz_range"),
         F.max("PC").alias("PC_max"),
-        F.sum("PC").alias("_pcsum"),
-    )
-    out = agg.select(
-        "log_id",
-        F.unix_millis("_event").alias("time"),
-        "active_channels", "CN0_std", "CN0_mean", "CN0_max", "CN0_min",
-        (F.col("CN0_max") - F.col("CN0_min")).alias("CN0_range"),
-        "Carrier_Doppler_hz_std", "Carrier_Doppler_hz_mean",
-        (F.col("_dmax") - F.col("_dmin")).alias("Carrier_Doppler_hz_range"),
-        "PC_max",
-        F.coalesce(F.col("_pcsum"), F.lit(0.0)).alias("PC_sum"),
+        F.coalesce(F.sum("PC"), F.lit(0.0)).alias("PC_sum"),
     )
-    q = (
-        out.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: _write_batch(b, f"{work}/epochs", i))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return _latest_per_key(spark, f"{work}/epochs", ["log_id", "time"])
+
+
+def settled_epochs(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The epochs of a running :func:`stream_epoch_stats` job that no on-time row can change any more."""
+    rows = spark.read.parquet(f"{work_dir}/rows")
+    newest = rows.agg(F.unix_millis(F.max("ingest_ts"))).first()[0]
+    return epoch_stats(rows.where(F.col("time") < F.lit(newest) - F.lit(int(ALLOWED_LATENESS_S * 1000))))
 
 
 def stream_flag_epochs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live verdicts from fold-model probabilities as they arrive, with the bundle's fixed threshold.
 
-    Rows of folds the bundle does not load are ignored. An epoch's verdict is
-    updated whenever another fold row arrives; the histogram fallback is not
-    applied, as it needs the whole log.
+    Rows of folds the bundle does not load are ignored. Each micro-batch adds
+    sums per epoch; a verdict joins all sums so far, so it is updated whenever
+    another fold row arrives. The histogram fallback is not applied, as it
+    needs the whole log.
     """
     work = work_dir or shared_dir(spark, "stream_flag_epochs", unique=True)
-    pairs = F.broadcast(scoring.loaded_fold_pairs(read_table(spark, data_dir, "model_runs")))
-    probs = table_stream(spark, data_dir, "member_probs", MEMBER_PROBS_SCHEMA)
-    agg = probs.join(pairs, ["run_id", "fold"], "inner").groupBy("run_id", "log_id", "time").agg(
-        F.avg("prob").alias("prob"), F.count(F.lit(1)).cast("int").alias("n_models"), F.first("threshold_used").alias("threshold")
-    )
-    out = agg.withColumn("Spoofed", (F.col("prob") > F.col("threshold")).cast("int"))
-    q = (
-        out.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: _write_batch(b, f"{work}/verdicts", i))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return _latest_per_key(spark, f"{work}/verdicts", ["run_id", "log_id", "time"])
+    keys = ["run_id", "log_id", "time"]
+    loaded = scoring.loaded_fold_pairs(read_table(spark, data_dir, "model_runs"))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.join(loaded, ["run_id", "fold"]).groupBy(*keys).agg(
+            F.sum("prob").alias("total"), F.count(F.lit(1)).alias("n"), F.first("threshold_used").alias("threshold")
+        )
+        _write_batch(sums, f"{work}/sums", batch_id)
+
+    _run(table_stream(spark, data_dir, "member_probs", MEMBER_PROBS_SCHEMA), handle, f"{work}/checkpoint")
+    joined = spark.read.parquet(f"{work}/sums").groupBy(*keys).agg(
+        (F.sum("total") / F.sum("n")).alias("prob"), F.sum("n").cast("int").alias("n_models"), F.first("threshold").alias("threshold")
+    )
+    return joined.withColumn("Spoofed", (F.col("prob") > F.col("threshold")).cast("int"))
