@@ -94,7 +94,14 @@ class ByteBpe:
             for ids in batches:
                 yield ids.map(lambda i: decode_ids(i, codec))
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, decoded binary")
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = encoding(ranks.value)
+            for texts in batches:
+                ids = texts.map(lambda t: encode_text(t, codec))
+                yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: decode_ids(i, codec))})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Packed ids of the whole text, special tokens as plain text; null gives no ids."""
@@ -104,6 +111,10 @@ class ByteBpe:
         """The raw bytes that packed ids stand for; null gives none."""
         return self._decode(F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of ``ids`` and the bytes ``decoded`` from them, in one pass with one Python worker a task."""
+        return self._round_trip(F.coalesce(text.cast("string"), F.lit("")))
+
 
 def token_count(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")

@@ -71,12 +71,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     bpe = byte_bpe.ByteBpe(spark)
-    encoded = corpus_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    coded = corpus_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("c"))
+    return coded.select(
         "doc_id",
-        byte_bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        byte_bpe.token_count(F.col("c.ids")).alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -22,9 +22,10 @@ def test_round_trip_and_ids(spark):
     bpe = byte_bpe.ByteBpe(spark)
     codec = byte_bpe.encoding(byte_bpe.read_rank_file())
     got = df.withColumn("ids", bpe.encode(F.col("text"))).withColumn("back", bpe.decode(F.col("ids")))
+    got = got.withColumn("both", bpe.round_trip(F.col("text")))
     for r in got.withColumn("n", byte_bpe.token_count(F.col("ids"))).collect():
         ids = codec.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
-        assert r.n == len(ids)
+        assert r.n == len(ids) and (r.both.ids, r.both.decoded) == (r.ids, r.back)
         assert bytes(r.ids) == b"".join(i.to_bytes(4, "little") for i in ids)
     assert documents(spark, []).select(bpe.encode(F.col("text"))).count() == 0
