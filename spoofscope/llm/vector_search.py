@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from spoofscope.llm.storage import stored
 
-BLOCK_ROWS = 16_384
+#: Components in a block of candidates; its index takes about 64 bytes for each.
+BLOCK_COMPONENTS = 1 << 20
 QUERY_ROWS = 1_024
 #: Impact segments per dimension.
-LEVELS = 16
+LEVELS = 4
 #: Segments processed between two looks at the proof.
-STRIDE = 64
-#: Accumulation stops when at most this share of a block may still be in the top.
-RESCORED = 0.05
+STRIDE = 32
+#: Accumulation stops when at most this share of a block may still be in the top. Scoring a row exactly costs
+#: far less than adding up its postings one by one.
+RESCORED = 0.5
 
 
 class ImpactIndex:
@@ -35,22 +37,27 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        # Doubles hold these sums exactly and multiply faster; larger components stay integers.
+        largest = max(1, int(np.abs(vectors).max()))
+        self.exact = vectors.astype(float) if largest**2 * vectors.shape[1] < 1 << 53 else vectors
         n, dims = vectors.shape
         self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
         step = np.maximum(1, -(-(self.high - self.low + 1) // LEVELS))
         level = (vectors - self.low) // step
-        order = np.argsort(level, axis=0, kind="stable")
-        self.rows, self.values, dim, least, most = [], [], [], [], []
-        for d in range(dims):
-            rows = order[:, d]
-            for part in np.split(rows, np.searchsorted(level[rows, d], np.arange(1, LEVELS))):
-                if len(part):
-                    values = vectors[part, d]
-                    self.rows.append(part)
-                    self.values.append(values)
+        dim, least, most = [], [], []
+        # Embeddings are dense, so a segment is kept as a column with zeros for the rows it doesn't hold: how far
+        # its values lie above the dimension's lowest, and below its highest.
+        self.above, self.below = [], []
+        for d in range(vectors.shape[1]):
+            for part in range(LEVELS):
+                held = level[:, d] == part
+                if held.any():
+                    values = vectors[:, d]
+                    self.above.append(np.where(held, values - self.low[d], 0))
+                    self.below.append(np.where(held, self.high[d] - values, 0))
                     dim.append(d)
-                    least.append(values.min())
-                    most.append(values.max())
+                    least.append(values[held].min())
+                    most.append(values[held].max())
         self.dim, self.least, self.most = np.array(dim), np.array(least), np.array(most)
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,26 +67,31 @@ class ImpactIndex:
         weight = query[self.dim]
         impact = np.maximum(weight * (self.least - worst[self.dim]), weight * (self.most - worst[self.dim]))
         order = np.argsort(-impact, kind="stable")
-        others = self.ids != own_id
-        sums = np.zeros(len(self.ids), np.int64)
-        possible = np.flatnonzero(others)
+        base = int(worst @ query)
+        sums, gain = np.zeros((2, len(self.ids)), np.int64)
+        possible = np.flatnonzero(self.ids != own_id)
         for start in range(0, len(order), STRIDE):
             if len(possible) <= max(k, RESCORED * len(sums)):
                 break
             for s in order[start : start + STRIDE]:
                 if impact[s] > 0:
-                    sums[self.rows[s]] += weight[s] * (self.values[s] - worst[self.dim[s]])
+                    np.multiply((self.above if weight[s] > 0 else self.below)[s], abs(weight[s]), out=gain)
+                    sums += gain
             left = order[start + STRIDE :]
             # A row is in one segment per dimension, so it can gain the best segment left of each at most.
             best_left = np.zeros(len(query), np.int64)
             np.maximum.at(best_left, self.dim[left], impact[left])
-            if len(possible) > k:
-                proven = np.partition(sums[possible], -k)[-k]
-                possible = possible[sums[possible] + best_left.sum() >= proven]
-        scores = self.vectors[possible] @ query
+            # The full scores of the leaders so far are a proven bar for all others.
+            leaders = possible[np.argpartition(sums[possible], -k)[-k:]]
+            bar = self.scores(leaders, query).min() - base
+            possible = possible[sums[possible] + best_left.sum() >= bar]
+        scores = self.scores(possible, query)
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible][best], scores[best]
 
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return (self.exact[rows] @ query.astype(self.exact.dtype)).astype(np.int64)
+
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """``id`` and integer ``vector`` (``floor(scale * x)``) of the rows that can take part."""
@@ -91,7 +103,7 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> D
 
 def top_matches(
     vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5,
-    scale: int = 256, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS,
+    scale: int = 256, block_components: int = BLOCK_COMPONENTS, query_rows: int = QUERY_ROWS,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id``, ``score``: the ``k`` best other rows of every query.
 
@@ -102,7 +114,8 @@ def top_matches(
     """
     rows = stored(quantised(vectors, id_col, vector_col, scale).withColumn("dims", F.size("vector")), "vectors")
     queries = rows.where(is_query)
-    blocks = max(1, -(-rows.count() // block_rows))
+    components = rows.agg(F.sum("dims")).first()[0] or 0
+    blocks = max(1, -(-components // block_components))
     query_blocks = max(1, -(-queries.count() // query_rows))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:

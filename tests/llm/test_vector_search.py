@@ -24,8 +24,8 @@ def test_equals_brute_force_with_ties_and_many_blocks(spark):
     rows = [(i, (rng.integers(-3, 4, 6) / 4).astype("float32").tolist()) for i in range(400)]
     odd = [(900, None), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (None, [1.0] * 6), (904, [])]
     df = spark.createDataFrame([(i, v, "x") for i, v in rows + odd + rows[:5]], SCHEMA)
-    for blocks in (37, 10_000):
-        got = top_matches(df, F.col("id") % 10 == 0, block_rows=blocks, query_rows=11)
+    for components in (6 * 37, 60_000):
+        got = top_matches(df, F.col("id") % 10 == 0, block_components=components, query_rows=11)
         assert {tuple(r) for r in got.collect()} == brute_force(rows, 10, 5)
 
 
