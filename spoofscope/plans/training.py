@@ -17,9 +17,9 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spoofscope.operators import cleaning, epochs, folds, metrics, model, scoring
+from spoofscope.operators import cleaning, drift, epochs, folds, metrics, model, scoring
 from spoofscope.operators.importance import mean_feature_gain, top_features
-from spoofscope.operators.trees import ensemble_scores
+from spoofscope.operators.trees import ensemble_scores, top_contributions
 from spoofscope.session import shared_dir
 from spoofscope.sources import bundle as bundles
 from spoofscope.sources import sinks
@@ -203,6 +203,13 @@ def _chosen_run(runs: DataFrame, run_id: int | None) -> Row:
     return row
 
 
+def stored_bundle(spark: SparkSession, data_dir: str, run_id: int | None = None) -> tuple[Row, list[Row]]:
+    """A run of ``model_runs`` (:func:`_chosen_run`) and the trees of the fold models it loads."""
+    run = _chosen_run(read_table(spark, data_dir, "model_runs"), run_id)
+    loaded = (F.col("run_id") == run["run_id"]) & F.col("fold").isin(run["folds_loaded"])
+    return run, read_table(spark, data_dir, "fold_trees").where(loaded).collect()
+
+
 def _log_alignment(feats: DataFrame, run: Row) -> list[str]:
     names = list(run["feature_names"])
     rep = model.alignment_report(feats, names)
@@ -231,13 +238,25 @@ def detect_spoofing(spark: SparkSession, data_dir: str, run_id: int | None = Non
     no score reaches it. ``out_dir`` receives ``time,Spoofed,Confidence`` CSV
     files, the score distribution and the verdict summary.
     """
-    runs = read_table(spark, data_dir, "model_runs")
-    run = _chosen_run(runs, run_id)
+    run, trees = stored_bundle(spark, data_dir, run_id)
     feats = scoring_features(spark, data_dir)
     _log_alignment(feats, run)
-    own = F.col("run_id") == run["run_id"]
-    trees = read_table(spark, data_dir, "fold_trees").where(own & F.col("fold").isin(run["folds_loaded"])).collect()
-    return _verdicts(spark, data_dir, ensemble_scores(feats, trees), runs.where(own), run["run_id"], out_dir)
+    own = read_table(spark, data_dir, "model_runs").where(F.col("run_id") == run["run_id"])
+    return _verdicts(spark, data_dir, ensemble_scores(feats, trees), own, run["run_id"], out_dir)
+
+
+def explain_alarms(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """For every alarm of :func:`detect_spoofing`, the 20 features that raised its score most."""
+    _, trees = stored_bundle(spark, data_dir, run_id)
+    alarms = detect_spoofing(spark, data_dir, run_id, out_dir).where("Spoofed = 1").select("log_id", "time")
+    return top_contributions(scoring_features(spark, data_dir).join(alarms, ["log_id", "time"], "left_semi"), trees)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, limit: float = drift.LOG_DRIFT_LIMIT) -> DataFrame:
+    """Per scored log and epoch feature, the drift from the training table; logs above ``limit`` are held back."""
+    names = epochs.feature_names()
+    work = shared_dir(spark, "feature_drift", unique=True)
+    return drift.feature_drift(training_features(spark, data_dir), scoring_features(spark, data_dir), names, work, limit)
 
 
 def detect_with_trained(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,20 +2,27 @@
 
 * :func:`stream_ingest_tracking` - accept, quarantine, divert late rows, upsert the keyed store
 * :func:`stream_epoch_stats` - per-epoch cross-channel statistics of on-time rows
+* :func:`stream_channel_rolling` - causal signal-strength features of every channel
 * :func:`stream_flag_epochs` - verdicts from fold-model probabilities with the bundle's fixed threshold
+* :func:`stream_live_detection` - alarms from raw receiver rows, scored with a stored bundle
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spoofscope.operators import cleaning, scoring, store
+from spoofscope.operators import cleaning, epochs, scoring, series, store
 from spoofscope.operators.quality import ALLOWED_LATENESS_S, delay_seconds
+from spoofscope.operators.trees import ensemble_scores
+from spoofscope.plans.training import stored_bundle
+from spoofscope.schema import EPOCH_KEYS, SERIES_KEYS, SERIES_ORDER
 from spoofscope.session import shared_dir
 from spoofscope.sources import bundle as bundles
-from spoofscope.sources.tables import MEMBER_PROBS_SCHEMA, TRACKING_SCHEMA, read_table, table_path
+from spoofscope.sources.tables import MEMBER_PROBS_SCHEMA, SCORING_SCHEMA, TRACKING_SCHEMA, read_table, table_path
 
+#: Rows of each channel that live features look back at, the newest one included.
+RECENT_ROWS = series.LOOKBACK + 1
 
 #: What a row adds to its epoch's statistics.
 EPOCH_ROW = ("log_id", "time", "ingest_ts", "CN0", "Carrier_Doppler_hz", "PC")
@@ -85,6 +92,42 @@ def stream_ingest_tracking(spark: SparkSession, data_dir: str, work_dir: str | N
     return store.read_store(spark, f"{work}/store")
 
 
+def _on_time(batch: DataFrame) -> DataFrame:
+    """Parsed rows that survive cleaning and arrived at most 600 s after their epoch."""
+    return cleaning.surviving_rows(batch).where(delay_seconds() <= ALLOWED_LATENESS_S)
+
+
+def _recent_rows(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
+    """The newest rows of every channel as they were before batch ``batch_id``."""
+    slot = f"{path}/slot={(batch_id + 1) % 2}"
+    if batch_id == 0 or not bundles.path_exists(spark, slot):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(slot)
+
+
+def _keep_recent_rows(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the newest :data:`RECENT_ROWS` rows of every channel as the state after batch ``batch_id``.
+
+    Two states take turns, so that a replayed batch still finds the one before it.
+    """
+    newest = Window.partitionBy(*SERIES_KEYS).orderBy(*[F.desc(c) for c in SERIES_ORDER])
+    kept = rows.dropna(subset=list(SERIES_KEYS)).withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= RECENT_ROWS)
+    kept.drop("_age").write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}")
+
+
+def channel_rolling(rows: DataFrame) -> DataFrame:
+    """Rolling means and deviations of CN0 and its lag, filled from the past, per row of ``rows``."""
+
+    def compute(df: DataFrame, w) -> DataFrame:
+        return df.select(
+            "*", *series.rolling_mean_columns(w, ["CN0"]), *series.rolling_std_columns(w, ["CN0"]),
+            *series.lag_source_columns(w, ["CN0"]),
+        )
+
+    out = series.run_series(rows, compute, fills=series.lag_fills(["CN0"], "forward"))
+    return out.select(*ROW_KEYS, *ROLLING_FEATURES)
+
+
 def stream_epoch_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live per-epoch statistics of signal strength, Doppler and correlator power.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import series_values, tracking_rows
 from spoofscope.operators import metrics
 from spoofscope.operators.folds import temporal_blocks
-from spoofscope.operators.trees import ensemble_scores
+from spoofscope.operators.trees import ensemble_scores, top_contributions
 from spoofscope.plans import tracking, training
 from spoofscope.sources.tables import FOLD_TREES_SCHEMA, MODEL_RUNS_SCHEMA
 
@@ -25,6 +25,19 @@ def test_trees_by_hand(spark):
     assert got == pytest.approx([(p(x + 0.5) + p(-3.0)) / 2 for x in (-1.0, 1.0, 2.0)])
 
 
+def test_contributions_by_hand(spark):
+    trees = spark.createDataFrame(
+        [(1, 0, 0, ["b", "a"], [5.0, 1.0], [0.1, 0.6, -1.0, 0.4, 2.0]), (1, 0, 1, ["c"], [1.0], [0.0, 0.5, -0.5]), (1, 1, 0, ["a"], [9.0], [0.0, 0.5, 0.0])],
+        FOLD_TREES_SCHEMA,
+    ).collect()
+    rows = spark.createDataFrame([("L", 1, 3.0, 4.0), ("L", 2, 9.0, 6.0)], "log_id string, time bigint, a double, b double")
+    got = [tuple(r)[1:] for r in top_contributions(rows, trees).orderBy("time", "rank").collect()]
+    # First row: b adds 0.5, then a 1.4; c (absent, so 0) adds 0.5; a adds 0.5 in the other fold.
+    want = [(1, 1, "a", 0.95), (1, 2, "b", 0.25), (1, 3, "c", 0.25), (2, 1, "c", 0.25)]
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in want])
+
+
 def _bundle(spark, folder, raw):
     runs = [(1, None, 0.9, [0, 2], 1, 1, 0.1, ["CN0_mean"]), (2, None, None, [1], 1, 1, 0.1, ["CN0_mean"])]
     trees = [(1, f, 0, ["CN0_mean"], [30.0], [0.0, v, -v]) for f, v in ((0, 4.0), (2, -50.0))]
@@ -44,6 +57,8 @@ def test_detection_follows_the_chosen_run(spark, tmp_path):
     assert [r["Confidence"] for r in got] == pytest.approx([high, low, high, 0.0])
     csv = spark.read.text(str(tmp_path / "out/csv")).collect()
     assert csv[0][0] == "time,Spoofed,Confidence" and len(csv) == 5
+    reasons = training.explain_alarms(spark, str(tmp_path)).orderBy("time").collect()
+    assert [tuple(r) for r in reasons] == [("L", 0, 1, "CN0_mean", 4.0), ("L", 2000, 1, "CN0_mean", 4.0)]
     with pytest.raises(ValueError):
         training.detect_spoofing(spark, str(tmp_path), run_id=2)
 
