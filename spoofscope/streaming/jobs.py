@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spoofscope.operators import cleaning, epochs, scoring, series, store
@@ -23,9 +25,13 @@ from spoofscope.sources.tables import MEMBER_PROBS_SCHEMA, SCORING_SCHEMA, TRACK
 
 #: Rows of each channel that live features look back at, the newest one included.
 RECENT_ROWS = series.LOOKBACK + 1
+CN0_ORDER = ("time", "ingest_ts", "CN0")
+ROLLING_COLUMNS = ("log_id", "channel", "time", "ingest_ts", "CN0_rollmean5", "CN0_rollmean20", "CN0_rollstd5", "CN0_rollstd20", "CN0_lag1")
 
 #: What a row adds to its epoch's statistics.
-EPOCH_ROW = ("log_id", "time", "ingest_ts", "CN0", "Carrier_Doppler_hz", "PC")
+EPOCH_ROW = "log_id string, time bigint, ingest_ts timestamp, CN0 double, Carrier_Doppler_hz double, PC double"
+#: A row of signal strength in its channel's series.
+CN0_ROW = "log_id string, channel string, time bigint, ingest_ts timestamp, CN0 double"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -52,6 +58,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of the table at ``path``; no rows when no batch had any."""
+    schema = f"{schema}, batch bigint"
+    return spark.read.schema(schema).parquet(path) if bundles.path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """Table ``name`` as a file stream with a declared schema.
 
@@ -92,31 +104,37 @@ def stream_ingest_tracking(spark: SparkSession, data_dir: str, work_dir: str | N
     return store.read_store(spark, f"{work}/store")
 
 
+def _columns(df: DataFrame, schema: str) -> DataFrame:
+    return df.select(*[field.split()[0] for field in schema.split(", ")])
+
+
 def _on_time(batch: DataFrame) -> DataFrame:
     """Parsed rows that survive cleaning and arrived at most 600 s after their epoch."""
     return cleaning.surviving_rows(batch).where(delay_seconds() <= ALLOWED_LATENESS_S)
 
 
-def _recent_rows(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """The newest rows of every channel as they were before batch ``batch_id``."""
-    slot = f"{path}/slot={(batch_id + 1) % 2}"
-    if batch_id == 0 or not bundles.path_exists(spark, slot):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(slot)
-
+def _with_recent_rows(rows: DataFrame, path: str, batch_id: int, order: Sequence[str] = SERIES_ORDER) -> DataFrame:
+    """The rows of a batch (``fresh``) after the newest rows that each channel had before it.
 
-def _keep_recent_rows(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store the newest :data:`RECENT_ROWS` rows of every channel as the state after batch ``batch_id``.
-
-    Two states take turns, so that a replayed batch still finds the one before it.
+    The state below ``path`` holds the last :data:`RECENT_ROWS` rows of every
+    channel that arrived within a day of the newest row. Two states take turns,
+    so that a replayed batch still finds the one it started from.
     """
-    newest = Window.partitionBy(*SERIES_KEYS).orderBy(*[F.desc(c) for c in SERIES_ORDER])
-    kept = rows.dropna(subset=list(SERIES_KEYS)).withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= RECENT_ROWS)
-    kept.drop("_age").write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}")
+    spark = rows.sparkSession
+    before, after = (f"{path}/slot={(batch_id + i) % 2}" for i in (1, 0))
+    seen = rows.withColumn("fresh", F.lit(True))
+    if batch_id > 0 and bundles.path_exists(spark, before):
+        seen = seen.unionByName(spark.read.schema(rows.schema).parquet(before).withColumn("fresh", F.lit(False)))
+    newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]).cast("bigint"))
+    age = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(*[F.desc(c) for c in order]))
+    current = seen.dropna(subset=list(SERIES_KEYS)).where(F.col("ingest_ts") >= newest - F.expr("interval 1 day"))
+    recent = current.withColumn("age", age).where(F.col("age") <= RECENT_ROWS).drop("age", "fresh")
+    recent.write.mode("overwrite").parquet(after)
+    return seen
 
 
 def channel_rolling(rows: DataFrame) -> DataFrame:
-    """Rolling means and deviations of CN0 and its lag, filled from the past, per row of ``rows``."""
+    """``rows`` with rolling means and deviations of CN0 and its lag, filled from the past."""
 
     def compute(df: DataFrame, w) -> DataFrame:
         return df.select(
@@ -124,8 +142,58 @@ def channel_rolling(rows: DataFrame) -> DataFrame:
             *series.lag_source_columns(w, ["CN0"]),
         )
 
-    out = series.run_series(rows, compute, fills=series.lag_fills(["CN0"], "forward"))
-    return out.select(*ROW_KEYS, *ROLLING_FEATURES)
+    return series.run_series(rows, compute, fills=series.lag_fills(["CN0"], "forward")[:1], order=CN0_ORDER)
+
+
+def stream_channel_rolling(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Live signal-strength features of every channel: rolling means and deviations of CN0 and its last value.
+
+    Rows arriving more than 600 s after their epoch are ignored. Each
+    micro-batch writes the features of its rows to ``live``, as known from the
+    channel's last 20 rows when they arrived. A row may still arrive between
+    older ones, so the rows themselves are kept too, and when the stream has
+    caught up, the features over the complete series are returned. These
+    depend on neither the order of files nor restarts.
+    """
+    work = work_dir or shared_dir(spark, "stream_channel_rolling", unique=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _columns(_on_time(batch).dropna(subset=list(SERIES_KEYS)), CN0_ROW).persist()
+        _write_batch(rows, f"{work}/rows", batch_id)
+        seen = _with_recent_rows(rows, f"{work}/recent", batch_id, order=CN0_ORDER)
+        _write_batch(channel_rolling(seen).where("fresh").select(*ROLLING_COLUMNS), f"{work}/live", batch_id)
+        rows.unpersist()
+
+    _run(tracking_stream(spark, data_dir), handle, f"{work}/checkpoint")
+    return channel_rolling(_read_batches(spark, f"{work}/rows", CN0_ROW)).select(*ROLLING_COLUMNS)
+
+
+def stream_live_detection(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Live alarms: receiver rows scored as they arrive with a stored bundle (by default the usable one trained last).
+
+    Each micro-batch builds the features of its epochs from its own rows and the
+    last 20 rows of every channel before it, never from later ones, and writes
+    the epochs' scores. An epoch that gets more rows in a later batch is scored
+    again; its latest score counts. Returned are the epochs scoring above the
+    bundle's threshold. Rows arriving more than 600 s after their epoch are ignored.
+    """
+    work = work_dir or shared_dir(spark, "stream_live_detection", unique=True)
+    run, trees = stored_bundle(spark, data_dir, run_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _on_time(batch).persist()
+        seen = _with_recent_rows(rows, f"{work}/recent", batch_id)
+        features = epochs.epoch_features(seen.drop("fresh"), label=None, causal=True)
+        touched = features.join(rows.select(*EPOCH_KEYS).distinct(), list(EPOCH_KEYS), "left_semi")
+        _write_batch(ensemble_scores(touched, trees), f"{work}/scores", batch_id)
+        rows.unpersist()
+
+    _run(table_stream(spark, data_dir, "scoring_log", SCORING_SCHEMA), handle, f"{work}/checkpoint")
+    scores = _read_batches(spark, f"{work}/scores", "log_id string, time bigint, prob double")
+    latest = scores.groupBy(*EPOCH_KEYS).agg(F.max_by("prob", "batch").alias("Confidence"))
+    return latest.where(F.col("Confidence") > run["threshold_used"]).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
 
 
 def stream_epoch_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -141,12 +209,10 @@ def stream_epoch_stats(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_dir or shared_dir(spark, "stream_epoch_stats", unique=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.parse_measures(batch)
-        on_time = cleaning.valid_required() & F.col("time").isNotNull() & (delay_seconds() <= ALLOWED_LATENESS_S)
-        _write_batch(rows.where(on_time).select(*EPOCH_ROW), f"{work}/rows", batch_id)
+        _write_batch(_columns(_on_time(batch), EPOCH_ROW), f"{work}/rows", batch_id)
 
     _run(tracking_stream(spark, data_dir), handle, f"{work}/checkpoint")
-    return epoch_stats(spark.read.parquet(f"{work}/rows"))
+    return epoch_stats(_read_batches(spark, f"{work}/rows", EPOCH_ROW))
 
 
 def epoch_stats(rows: DataFrame) -> DataFrame:
@@ -168,7 +234,7 @@ def epoch_stats(rows: DataFrame) -> DataFrame:
 
 def settled_epochs(spark: SparkSession, work_dir: str) -> DataFrame:
     """The epochs of a running :func:`stream_epoch_stats` job that no on-time row can change any more."""
-    rows = spark.read.parquet(f"{work_dir}/rows")
+    rows = _read_batches(spark, f"{work_dir}/rows", EPOCH_ROW)
     newest = rows.agg(F.unix_millis(F.max("ingest_ts"))).first()[0]
     return epoch_stats(rows.where(F.col("time") < F.lit(newest) - F.lit(int(ALLOWED_LATENESS_S * 1000))))
 
@@ -192,7 +258,8 @@ def stream_flag_epochs(spark: SparkSession, data_dir: str, work_dir: str | None
         _write_batch(sums, f"{work}/sums", batch_id)
 
     _run(table_stream(spark, data_dir, "member_probs", MEMBER_PROBS_SCHEMA), handle, f"{work}/checkpoint")
-    joined = spark.read.parquet(f"{work}/sums").groupBy(*keys).agg(
+    sums = _read_batches(spark, f"{work}/sums", "run_id bigint, log_id string, time bigint, total double, n bigint, threshold double")
+    joined = sums.groupBy(*keys).agg(
         (F.sum("total") / F.sum("n")).alias("prob"), F.sum("n").cast("int").alias("n_models"), F.first("threshold").alias("threshold")
     )
     return joined.withColumn("Spoofed", (F.col("prob") > F.col("threshold")).cast("int"))

@@ -6,11 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare_frames
+from helpers import T0, series_values, tracking_rows
 from spoofscope.plans import ingest
-from spoofscope.sources.tables import read_table
+from spoofscope.sources.tables import FOLD_TREES_SCHEMA, MODEL_RUNS_SCHEMA, read_table
 from spoofscope.streaming import jobs
 
-TABLES = {"stream_epoch_stats": "tracking_log", "stream_ingest_tracking": "tracking_log", "stream_flag_epochs": "member_probs"}
+TABLES = {
+    "stream_epoch_stats": "tracking_log",
+    "stream_ingest_tracking": "tracking_log",
+    "stream_channel_rolling": "tracking_log",
+    "stream_flag_epochs": "member_probs",
+}
 
 
 @pytest.mark.parametrize("name", sorted(TABLES))
@@ -36,3 +42,42 @@ def test_late_rows_never_enter_the_live_store(spark, sf_small):
     assert on_time.where(late).count() == 0
     everything = ingest.upsert_tracking_store(spark, sf_small)
     assert everything.where(late).count() > 0 and everything.count() >= on_time.count()
+
+
+def _arriving(rows):
+    """Each row arrives with its epoch."""
+    return rows.withColumn("ingest_ts", F.timestamp_millis("time"))
+
+
+def test_channel_features_span_batches(spark, tmp_path):
+    work = str(tmp_path / "work")
+    values = [30, None, 34, 36, 32, 40]
+    raw = _arriving(series_values(spark, values))
+    late = tracking_rows(spark, [{"time": 2500, "CN0": "99"}])
+    for part in (raw.where("time < 3000").unionByName(late), raw.where("time >= 3000")):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "tracking_log.parquet"))
+        got = jobs.stream_channel_rolling(spark, str(tmp_path), work)
+    final = [tuple(r)[4:] for r in got.orderBy("time").collect()]
+    assert [r[0] for r in final] == pytest.approx([30, 30, 32, 100 / 3, 33, 35.5])
+    assert [r[4] for r in final] == [None, 30, 30, 34, 36, 32]
+    # In arrival order the live features are the final ones.
+    live = spark.read.parquet(f"{work}/live").orderBy("time").drop("batch").collect()
+    assert [tuple(r)[4:] for r in live] == final
+
+
+def test_live_alarms_by_hand(spark, tmp_path):
+    # The mean of CN0 over a channel's last five rows must exceed 30 for an alarm.
+    trees = [(1, 0, 0, ["CN0_rollmean5_mean"], [30.0], [0.0, -4.0, 4.0])]
+    spark.createDataFrame([(1, T0, 0.5, [0], 1, 1, 0.1, ["CN0_rollmean5_mean"])], MODEL_RUNS_SCHEMA).write.parquet(f"{tmp_path}/model_runs.parquet")
+    spark.createDataFrame(trees, FOLD_TREES_SCHEMA).write.parquet(f"{tmp_path}/fold_trees.parquet")
+    raw = _arriving(series_values(spark, [20, 20, 35, 35, 55])).drop("spoofed")
+    for part in (raw.where("time < 3000"), raw.where("time >= 3000")):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "scoring_log.parquet"))
+        got = jobs.stream_live_detection(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    assert [r["time"] for r in got.collect()] == [4000]
+
+
+def test_streams_without_usable_rows(spark, tmp_path):
+    tracking_rows(spark, [{"Pseudorange_m": "--"}]).write.parquet(str(tmp_path / "tracking_log.parquet"))
+    assert jobs.stream_epoch_stats(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_channel_rolling(spark, str(tmp_path)).count() == 0
