@@ -48,12 +48,12 @@ def fold_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 def oof_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full out-of-fold evaluation of every run in one row; each run's best threshold is saved.
 
-    The thresholds are written as JSON (``run_id``, ``threshold``) under
-    ``out_dir``, by default a fresh folder under the shared checkpoint folder.
+    The thresholds are written as JSON (``run_id``, ``threshold``) to the new
+    folder ``out_dir``, by default one under the shared checkpoint folder.
     """
     ev = metrics.oof_evaluation(_scores(spark, data_dir))
     out = out_dir or shared_dir(spark, "thresholds", unique=True)
-    ev.select("run_id", F.col("best_threshold").alias("threshold")).write.mode("overwrite").json(out)
+    ev.select("run_id", F.col("best_threshold").alias("threshold")).write.json(out)
     return ev
 
 

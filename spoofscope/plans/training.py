@@ -21,8 +21,8 @@ from spoofscope.operators import cleaning, drift, epochs, folds, metrics, model,
 from spoofscope.operators.importance import mean_feature_gain, top_features
 from spoofscope.operators.trees import ensemble_scores, top_contributions
 from spoofscope.session import shared_dir
+from spoofscope.sources import attempts, sinks
 from spoofscope.sources import bundle as bundles
-from spoofscope.sources import sinks
 from spoofscope.sources.tables import MODEL_RUNS_SCHEMA, read_table, scoring_log, table_path, tracking_log
 
 log = logging.getLogger(__name__)
@@ -39,10 +39,7 @@ def _fingerprint(spark: SparkSession, path: str, *extra: object) -> str:
 
 
 def _stored(spark: SparkSession, path: str, build) -> DataFrame:
-    if not bundles.path_exists(spark, f"{path}/{bundles.COMPLETE}"):
-        sinks.write_parquet(build(), path)
-        bundles.mark_complete(spark, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(attempts.complete_attempt(spark, path) or attempts.write_once(build(), path))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +95,10 @@ def trained_detector(spark: SparkSession, data_dir: str, params: model.BoostPara
     memo = (spark.sparkContext.applicationId, key)
     if memo in _TRAINED:
         return _TRAINED[memo]
-    path = shared_dir(spark, "bundles", key)
-    if not bundles.path_exists(spark, f"{path}/{bundles.COMPLETE}"):
+    root = shared_dir(spark, "bundles", key)
+    path = attempts.complete_attempt(spark, root)
+    if path is None:
+        path = attempts.new_attempt(root)
         _train(spark, data_dir, params, path, int(key[:15], 16))
     models, thr, names, run = bundles.load_bundle(spark, path)
     out = TrainedDetector(path, int(run.first()["run_id"]), models, thr, names)
@@ -235,7 +234,7 @@ def detect_spoofing(spark: SparkSession, data_dir: str, run_id: int | None = Non
     trained last; a run without a loadable fold model is an error. Its fold
     models up to the first gap score the epoch features (absent ones as 0), and
     its threshold, 0.5 when it has none, gives way to the histogram valley when
-    no score reaches it. ``out_dir`` receives ``time,Spoofed,Confidence`` CSV
+    no score reaches it. The new folder ``out_dir`` receives ``time,Spoofed,Confidence`` CSV
     files, the score distribution and the verdict summary.
     """
     run, trees = stored_bundle(spark, data_dir, run_id)

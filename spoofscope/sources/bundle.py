@@ -45,8 +45,8 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 def save_models(models: dict[int, GBTClassificationModel], run: DataFrame, path: str) -> None:
     """Save fold models and the run row; the bundle counts once :func:`mark_complete` has been called."""
     for k, m in sorted(models.items()):
-        m.write().overwrite().save(f"{path}/fold={k}")
-    run.write.mode("overwrite").parquet(f"{path}/run")
+        m.write().save(f"{path}/fold={k}")
+    run.write.parquet(f"{path}/run")
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[dict[int, GBTClassificationModel], float, list[str], DataFrame]:

@@ -1,4 +1,4 @@
-"""Writers: verdict CSV files and Parquet feature tables."""
+"""Writers: verdict CSV files and Parquet feature tables. A folder that exists is an error, never replaced."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet (no index column, schema kept)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` as Parquet (no index column, schema kept)."""
+    df.write.parquet(path)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -28,8 +28,7 @@ def write_verdict_csv(verdicts: DataFrame, path: str, job_keys=("run_id", "log_i
         verdicts.select(*cols)
         .repartition(*[F.col(k) for k in job_keys])
         .sortWithinPartitions(*job_keys, F.col("time").asc_nulls_first())
-        .write.mode("overwrite")
-        .partitionBy(*job_keys)
+        .write.partitionBy(*job_keys)
         .option("header", True)
         .csv(path)
     )

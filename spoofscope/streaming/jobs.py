@@ -20,6 +20,7 @@ from spoofscope.operators.trees import ensemble_scores
 from spoofscope.plans.training import stored_bundle
 from spoofscope.schema import EPOCH_KEYS, SERIES_KEYS, SERIES_ORDER
 from spoofscope.session import shared_dir
+from spoofscope.sources import attempts
 from spoofscope.sources import bundle as bundles
 from spoofscope.sources.tables import MEMBER_PROBS_SCHEMA, SCORING_SCHEMA, TRACKING_SCHEMA, read_table, table_path
 
@@ -48,20 +49,15 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite batch ``batch_id`` of the table at ``path`` (idempotent on replay)."""
-    (
-        df.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+    """Add batch ``batch_id`` to the table at ``path``, unless a run before a restart completed it."""
+    attempts.write_once(df.withColumn("batch", F.lit(batch_id).cast("long")), f"{path}/batch={batch_id}")
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches of the table at ``path``; no rows when no batch had any."""
     schema = f"{schema}, batch bigint"
-    return spark.read.schema(schema).parquet(path) if bundles.path_exists(spark, path) else spark.createDataFrame([], schema)
+    written = attempts.complete_attempts(spark, f"{path}/batch=*")
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
@@ -97,7 +93,7 @@ def stream_ingest_tracking(spark: SparkSession, data_dir: str, work_dir: str | N
         accepted = store.accepted_with_text(batch)
         late = delay_seconds() > ALLOWED_LATENESS_S
         _write_batch(accepted.where(late).drop("_cn0_text"), f"{work}/late", batch_id)
-        store.merge_into_store(f"{work}/store", accepted.where(~late), batch=f"stream_{batch_id:012d}")
+        store.merge_into_store(f"{work}/store", accepted.where(~late))
         batch.unpersist()
 
     _run(tracking_stream(spark, data_dir), handle, f"{work}/checkpoint")
@@ -113,24 +109,37 @@ def _on_time(batch: DataFrame) -> DataFrame:
     return cleaning.surviving_rows(batch).where(delay_seconds() <= ALLOWED_LATENESS_S)
 
 
-def _with_recent_rows(rows: DataFrame, path: str, batch_id: int, order: Sequence[str] = SERIES_ORDER) -> DataFrame:
-    """The rows of a batch (``fresh``) after the newest rows that each channel had before it.
+class RecentRows:
+    """The last :data:`RECENT_ROWS` rows of every channel, as each micro-batch left them below ``path``.
 
-    The state below ``path`` holds the last :data:`RECENT_ROWS` rows of every
-    channel that arrived within a day of the newest row. Two states take turns,
-    so that a replayed batch still finds the one it started from.
+    Rows that arrived more than a day before the newest one are forgotten. The
+    state a batch started from stays, so that a replay finds it again; older
+    ones are removed if this run wrote them.
     """
-    spark = rows.sparkSession
-    before, after = (f"{path}/slot={(batch_id + i) % 2}" for i in (1, 0))
-    seen = rows.withColumn("fresh", F.lit(True))
-    if batch_id > 0 and bundles.path_exists(spark, before):
-        seen = seen.unionByName(spark.read.schema(rows.schema).parquet(before).withColumn("fresh", F.lit(False)))
-    newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]).cast("bigint"))
-    age = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(*[F.desc(c) for c in order]))
-    current = seen.dropna(subset=list(SERIES_KEYS)).where(F.col("ingest_ts") >= newest - F.expr("interval 1 day"))
-    recent = current.withColumn("age", age).where(F.col("age") <= RECENT_ROWS).drop("age", "fresh")
-    recent.write.mode("overwrite").parquet(after)
-    return seen
+
+    def __init__(self, path: str, order: Sequence[str] = SERIES_ORDER):
+        self.path, self.order = path, order
+        self.written: list[str] = []
+
+    def before(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch (``fresh``) after the newest rows that each channel had before it."""
+        spark = rows.sparkSession
+        seen = rows.withColumn("fresh", F.lit(True))
+        last = attempts.complete_attempt(spark, f"{self.path}/batch={batch_id - 1}")
+        if last:
+            seen = seen.unionByName(spark.read.schema(rows.schema).parquet(last).withColumn("fresh", F.lit(False)))
+        if not attempts.complete_attempt(spark, f"{self.path}/batch={batch_id}"):
+            self.written.append(attempts.write_once(self._newest(seen), f"{self.path}/batch={batch_id}"))
+        if len(self.written) > 2:
+            fs, outdated = bundles.file_system(spark, self.written.pop(0))
+            fs.delete(outdated, True)
+        return seen
+
+    def _newest(self, seen: DataFrame) -> DataFrame:
+        newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]).cast("bigint"))
+        age = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(*[F.desc(c) for c in self.order]))
+        current = seen.dropna(subset=list(SERIES_KEYS)).where(F.col("ingest_ts") >= newest - F.expr("interval 1 day"))
+        return current.withColumn("age", age).where(F.col("age") <= RECENT_ROWS).drop("age", "fresh")
 
 
 def channel_rolling(rows: DataFrame) -> DataFrame:
@@ -156,11 +165,12 @@ def stream_channel_rolling(spark: SparkSession, data_dir: str, work_dir: str | N
     depend on neither the order of files nor restarts.
     """
     work = work_dir or shared_dir(spark, "stream_channel_rolling", unique=True)
+    recent = RecentRows(f"{work}/recent", order=CN0_ORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _columns(_on_time(batch).dropna(subset=list(SERIES_KEYS)), CN0_ROW).persist()
         _write_batch(rows, f"{work}/rows", batch_id)
-        seen = _with_recent_rows(rows, f"{work}/recent", batch_id, order=CN0_ORDER)
+        seen = recent.before(rows, batch_id)
         _write_batch(channel_rolling(seen).where("fresh").select(*ROLLING_COLUMNS), f"{work}/live", batch_id)
         rows.unpersist()
 
@@ -181,10 +191,11 @@ def stream_live_detection(
     """
     work = work_dir or shared_dir(spark, "stream_live_detection", unique=True)
     run, trees = stored_bundle(spark, data_dir, run_id)
+    recent = RecentRows(f"{work}/recent")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _on_time(batch).persist()
-        seen = _with_recent_rows(rows, f"{work}/recent", batch_id)
+        seen = recent.before(rows, batch_id)
         features = epochs.epoch_features(seen.drop("fresh"), label=None, causal=True)
         touched = features.join(rows.select(*EPOCH_KEYS).distinct(), list(EPOCH_KEYS), "left_semi")
         _write_batch(ensemble_scores(touched, trees), f"{work}/scores", batch_id)
