@@ -2,9 +2,10 @@
 
 Sampled splitters cut the texts into ranges of their leading characters, each
 range is sorted by whole text (Spark's sort spills to disk), and every text is
-compared in full with its neighbour. The copies of one text are dealt over
-several pieces by their id, so a text that makes up a third of the corpus is
-sorted by many tasks; the pieces of a text meet again as one narrow row each.
+compared in full with its neighbour: equal neighbours form a run, whose first
+row speaks for it. The copies of one text are dealt over several pieces by their
+id, so a text that makes up a third of the corpus is sorted by many tasks; its
+runs, one narrow row per piece, meet again by the digest of their text.
 """
 
 from __future__ import annotations
@@ -54,13 +55,12 @@ def duplicate_groups(
     ranges = raw.repartitionByRange("head", "bytes", "piece").withColumn("text", lower_ascii(F.col("raw")))
     first_id = F.col("id").desc_nulls_last() if keep == "largest" else F.col("id").asc_nulls_last()
     in_piece = Window.partitionBy("head", "bytes", "piece").orderBy("text", first_id)
+    compared = ranges.withColumn("opens", ~F.col("text").eqNullSafe(F.lag("text").over(in_piece)))
+    # Only the first row of a run is digested; the others take over what it found.
+    of_run = F.last(F.when(F.col("opens"), F.sha2("text", 256)), ignorenulls=True)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = stored(
-        ranges.select(
-            "id",
-            F.sha2("text", 256).alias("text_sha256"),
-            F.xxhash64("raw").alias("raw_hash"),
-            (~F.col("text").eqNullSafe(F.lag("text").over(in_piece))).alias("opens"),
-        ),
+        compared.select("id", of_run.over(so_far).alias("text_sha256"), F.xxhash64("raw").alias("raw_hash"), "opens"),
         "content-sort",
     )
     best = F.max("id") if keep == "largest" else F.min("id")
