@@ -1,54 +1,81 @@
 """Repeated passages removed by sliding spans of sentences.
 
-Every run of consecutive sentences that is long enough to be more than a stock
-phrase is hashed. A global join finds the runs that occur more than once, and
-all sentences covered by any occurrence but the first are cut out.
+Long sentences are cut into parts at words that only their neighbours determine,
+so a passage has the same parts whatever surrounds it. Every run of consecutive
+parts that is long enough to be more than a stock phrase is hashed. A global
+join finds the runs that occur more than once, and all parts covered by any
+occurrence but the first are cut out.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoofscope.llm.storage import stored
 
-#: A span has at least so many sentences and so many words.
+#: A span has at least so many parts of sentences and so many words.
 SPAN_SENTENCES = 3
 SPAN_WORDS = 25
-#: Sentences end at these marks or at a line end; a long one is also cut at its commas.
+#: No part has more words. A repeated passage of SPAN_WORDS + 3 * PART_WORDS - 2 = 50 words thus holds a whole span
+#: wherever it starts and ends; at an end within a sentence, at most PART_WORDS of its words stay.
+PART_WORDS = 9
+#: Sentences end at these marks or at a line end.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|\Z)\s*")
-CLAUSE = re.compile(r"[^,;:]*(?:[,;:]+|\Z)\s*")
-LONG_SENTENCE_WORDS = 20
+#: Spans handed on at a time.
+SPAN_ROWS = 100_000
+WORD = re.compile(r"\S+\s*")
+
+
+def _last_words(words: list[str]) -> list[int]:
+    """Where the parts of a sentence end: at the least checksum of any ``PART_WORDS`` consecutive words."""
+    sums = [crc32(w.encode("utf-8", "surrogatepass")) for w in words]
+    found, least = [], -1
+    for first in range(len(sums) - PART_WORDS + 1):
+        newest = first + PART_WORDS - 1
+        if least < first:
+            least = sums.index(min(sums[first : newest + 1]), first)
+        elif sums[newest] < sums[least]:
+            least = newest
+        else:
+            continue
+        found.append(least)
+    return found
 
 
 def sentences(text: str) -> list[tuple[int, int, bytes, int]]:
-    """``(start, end, normalised bytes, words)`` of the sentences, which together cover the whole text."""
+    """``(start, end, normalised bytes, words)`` of the parts of sentences, which together cover the whole text."""
     found = []
 
-    def add(start: int, end: int) -> None:
-        words = text[start:end].lower().split()
+    def add(start: int, end: int, words: list[str]) -> None:
         if words:
             found.append((start, end, " ".join(words).encode("utf-8", "surrogatepass"), len(words)))
 
     for sentence in SENTENCE.finditer(text):
         start, end = sentence.span()
-        if text.count(" ", start, end) < LONG_SENTENCE_WORDS:
-            add(start, end)
-        else:
-            for clause in CLAUSE.finditer(text, start, end):
-                add(*clause.span())
+        words, done = text[start:end].lower().split(), 0
+        if len(words) >= PART_WORDS:
+            ends = [word.end() for word in WORD.finditer(text, start, end)]
+            for last in _last_words(words):
+                add(start, ends[last], words[done : last + 1])
+                start, done = ends[last], last + 1
+        add(start, end, words[done:])
     return found
 
 
 def spans(text: str, min_sentences: int = SPAN_SENTENCES, min_words: int = SPAN_WORDS) -> list[tuple[int, int, int]]:
-    """``(hash, start, end)`` of the shortest spans from each sentence on, and of those up to each sentence.
+    """``(hash, start, end)`` of the shortest spans from each part on, and of those up to each part.
 
-    Both are needed: every sentence of a repeated passage then lies in a span
+    Both are needed: every part of a repeated passage then lies in a span
     that doesn't reach beyond the passage.
     """
     parts = sentences(text)
@@ -99,11 +126,24 @@ def remove_repeated_passages(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = df.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("row", F.xxhash64("id", "text"))
 
-    @F.pandas_udf("array<struct<hash long, start int, end int>>")
-    def text_spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = ("hash", "start", "end")
-        for texts in batches:
-            yield texts.map(lambda t: [dict(zip(names, s)) for s in spans(t, min_sentences, min_words)])
+    def text_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, found = array("q"), array("q")
+
+            def rows_so_far() -> pa.RecordBatch:
+                keys = batch.select(["id", "row"]).take(pa.array(np.array(places)))
+                hashes, starts, ends = np.array(found).reshape(-1, 3).T
+                columns = [*keys.columns, pa.array(hashes), pa.array(starts.astype("i4")), pa.array(ends.astype("i4"))]
+                return pa.RecordBatch.from_arrays(columns, ["id", "row", "hash", "start", "end"])
+
+            for place, text in enumerate(batch.column("text")):
+                for span in spans(text.as_py(), min_sentences, min_words):
+                    places.append(place)
+                    found.extend(span)
+                if len(places) >= SPAN_ROWS:
+                    yield rows_so_far()
+                    places, found = array("q"), array("q")
+            yield rows_so_far()
 
     @F.pandas_udf("string")
     def without_spans(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -111,19 +151,16 @@ def remove_repeated_passages(
             cut = [None if t is None else _cut(t, s, e) for t, s, e in zip(texts, starts, ends)]
             yield pd.Series(cut, dtype=object)
 
-    table = stored(rows.select("id", "row", F.inline(text_spans("text"))), "spans")
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start")
-    repeated = stored(
-        table.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last")
-        .select(F.col("hash").alias("_hash"), F.col("first.row").alias("_row"), F.col("first.start").alias("_start")),
-        "repeated-spans",
-    )
-    later = (F.col("row") != F.col("_row")) | (F.col("start") != F.col("_start"))
+    fields = rows.select("id", "row").schema.add("hash", "long").add("start", "integer").add("end", "integer")
+    table = stored(rows.select("id", "row", "text").mapInArrow(text_spans, fields), "spans")
+    # Both sides of the join read the same columns and rows, so that one exchange serves both.
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start", "end")
+    dealt = table.where("hash is not null and row is not null").repartition("hash").select("hash", place.alias("place"))
+    first = dealt.groupBy("hash").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     cuts = (
-        table.join(repeated, (F.col("hash") == F.col("_hash")) & later)
-        .select("row", "start", "end")
+        dealt.join(first.select("hash", "first"), "hash")
+        .where("place <> first")
+        .select("place.row", "place.start", "place.end")
         .distinct()
         .groupBy(F.col("row").alias("_cut_row"))
         .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))

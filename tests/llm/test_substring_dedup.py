@@ -47,3 +47,29 @@ def test_short_phrases_stay_and_odd_rows_have_a_result(spark):
     assert sum(phrase in r.text for r in got) == 20
     assert all(r.text is not None for r in got)
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_passages_that_start_and_end_within_sentences_are_found():
+    rng = random.Random(8)
+    for length in (4, 12, 30, 200):
+        for _ in range(100):
+            passage = " ".join(sentences(rng, 60 // length + 2, length).split()[1:52])
+            a, b = (" ".join([*words(rng, rng.randint(1, 30)), passage, *words(rng, rng.randint(1, 30))]) for _ in range(2))
+            known = {h for h, *_ in spans(a)}
+            found = [(s, e) for h, s, e in spans(b) if h in known]
+            low = b.index(passage)
+            assert found and min(s for s, _ in found) >= low and max(e for _, e in found) <= low + len(passage) + 1
+            left = b[low : min(s for s, _ in found)] + " " + b[max(e for _, e in found) : low + len(passage)]
+            assert len(left.split()) < 18
+
+
+def test_a_passage_within_sentences_is_cut_out(spark):
+    rng = random.Random(9)
+    passage = " ".join(words(rng, 60))
+    texts = [" ".join([*words(rng, 7 + i), passage, *words(rng, 12 - i)]) + "." for i in range(5)]
+    got = {r.id: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert got[0].text == texts[0]
+    for i in range(1, 5):
+        own = texts[i].split(f" {passage} ")
+        assert got[i].text.startswith(own[0]) and got[i].text.endswith(own[1])
+        assert len(got[i].text.split()) < 19 + 18
