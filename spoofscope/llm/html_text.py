@@ -100,6 +100,13 @@ class BlockParser(HTMLParser):
         self.linked: list[str] = []
         self.links = 0
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip the declaration at ``i``; a marked section of unknown kind is a comment up to the next '>'."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:  # raised by the standard parser on such sections
+            return self.parse_bogus_comment(i)
+
     def region(self) -> tuple[bool, bool, bool]:
         """Whether the current position lies in silent, article and aside elements."""
         return self.open[-1][1:] if self.open else (False, False, False)
@@ -158,13 +165,10 @@ class BlockParser(HTMLParser):
 
 
 def page_blocks(html: str) -> list[tuple]:
-    """``(text, *FEATURES)`` of every block, in page order; markup that can't be parsed ends the page there."""
+    """``(text, *FEATURES)`` of every block, in page order."""
     parser = BlockParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except AssertionError:  # raised by the standard parser on malformed declarations
-        pass
+    parser.feed(html)
+    parser.close()
     parser.end_block()
     blocks = parser.blocks
     edge = [("", 0, 0.0, 0, 0)]

@@ -32,3 +32,8 @@ def test_long_page_is_whole(spark):
     lines = [f"Line {i} of the text." for i in range(20_000)]
     assert texts(spark, ["<article>" + "".join(f"<p>{x}</p>" for x in lines)]) == ["\n".join(lines)]
     assert texts(spark, []) == []
+
+
+def test_text_after_unknown_marked_sections_is_kept(spark):
+    pages = [f"<article><p>one</p>{x}<p>two</p></article>" for x in ("<![x]>", "<![ ]>", "<![]>", "<![if !IE]>", "<![CDATA[x]]>")]
+    assert texts(spark, [*pages, "<article><p>one</p><![x"])[:5] == ["one\ntwo"] * 5
