@@ -10,6 +10,7 @@ blocks never leave their row.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,6 +39,28 @@ ASIDE_NAME = re.compile(
     r"newsletter|subscribe|login|search|widget|toolbar|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell how a page is laid out, such as has-sidebar or comments-open; they say nothing about the element.
+LAYOUT_FLAG = re.compile(
+    r"(?:^|[_-])(?:has|with|without|no|hide|show)[_-]|[_-](?:open|opened|closed|enabled|disabled)$", re.IGNORECASE
+)
+
+#: Tags that end an open paragraph.
+BLOCK = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 "
+    "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: Elements that hide the open ones around them from the tags inside.
+SCOPE = frozenset("button caption html object table td template th".split())
+ITEM_SCOPE = (BLOCK | SCOPE) - {"address", "div", "p"}
+#: Elements whose end tag may be left out: the next of these tags ends them, unless one of the others lies between.
+ENDED_BY = {
+    "li": ({"li"}, ITEM_SCOPE),
+    "dd": ({"dd", "dt"}, ITEM_SCOPE),
+    "dt": ({"dd", "dt"}, ITEM_SCOPE),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr"}, {"table"}),
+}
 
 #: Labelled blocks: the features in order, then 1 for article text. Made up after typical page layouts.
 LABELLED_BLOCKS = (
@@ -95,7 +118,11 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, int, bool, int]] = []
+        # Elements with a name of ASIDE_NAME, by number: the one around each. Number 0 stands for none.
+        self.named = [0]
+        # Article elements, by number: the innermost named element that is or holds each.
+        self.articles = [0]
         self.text: list[str] = []
         self.linked: list[str] = []
         self.links = 0
@@ -107,9 +134,18 @@ class BlockParser(HTMLParser):
         except AssertionError:  # raised by the standard parser on such sections
             return self.parse_bogus_comment(i)
 
-    def region(self) -> tuple[bool, bool, bool]:
-        """Whether the current position lies in silent, article and aside elements."""
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def region(self) -> tuple[bool, int, bool, int]:
+        """Whether the position is silent, its article's number, whether it is in an aside tag, its named element."""
+        return self.open[-1][1:] if self.open else (False, 0, False, 0)
+
+    def end_open(self, tags: set[str], scope: set[str]) -> None:
+        """End the innermost open element of ``tags``, unless one of ``scope`` lies inside it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in tags:
+                del self.open[i:]
+                break
+            if self.open[i][0] in scope:
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -119,15 +155,25 @@ class BlockParser(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
+        if tag in ENDED_BY:
+            self.end_open(*ENDED_BY[tag])
+        if tag in BLOCK:
+            self.end_open({"p"}, BLOCK | SCOPE)
         if tag in VOID:
             return
         if tag == "body":
             self.open.clear()  # a head that was never closed ends here
-        silent, article, aside = self.region()
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        silent, article, aside, named = self.region()
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split()
+        if names and tag != "body" and ASIDE_NAME.search(" ".join(n for n in names if not LAYOUT_FLAG.search(n))):
+            self.named.append(named)
+            named = len(self.named) - 1
         # A header inside an article holds its headline.
-        beside = tag in ASIDE and not (tag == "header" and article) or bool(names and ASIDE_NAME.search(names))
-        self.open.append((tag, silent or tag in SILENT, article or tag in ARTICLE, aside or beside and tag != "body"))
+        aside = aside or tag in ASIDE and not (tag == "header" and article)
+        if tag in ARTICLE:
+            self.articles.append(named)
+            article = len(self.articles) - 1
+        self.open.append((tag, silent or tag in SILENT, article, aside, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -157,12 +203,30 @@ class BlockParser(HTMLParser):
         words = "".join(self.text).split()
         if words:
             linked = len("".join(self.linked).split())
-            _, article, aside = self.region()
-            self.blocks.append([" ".join(words), len(words), min(1.0, linked / len(words)), int(article), int(aside)])
+            self.blocks.append([" ".join(words), len(words), min(1.0, linked / len(words)), *self.region()[1:]])
         self.text.clear()
         self.linked.clear()
         self.links = 0
 
+    def holders(self) -> set[int]:
+        """Named elements that hold the page's article, so that their names don't mark a region beside it.
+
+        That is so if one article in them is longer than all text outside named elements.
+        """
+        inside, outside = Counter(), 0
+        for _, words, _, article, aside, named in self.blocks:
+            if not aside and not named:
+                outside += words
+            elif not aside and article and named == self.articles[article]:
+                inside[article] += words
+        found = set()
+        for article, words in inside.most_common(1):
+            around = self.articles[article] if words > outside else 0
+            while around:
+                found.add(around)
+                around = self.named[around]
+        return found
+
 
 def page_blocks(html: str) -> list[tuple]:
     """``(text, *FEATURES)`` of every block, in page order."""
@@ -170,7 +234,11 @@ def page_blocks(html: str) -> list[tuple]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    holders = parser.holders() | {0}
+    blocks = [
+        (text, words, links, article > 0, aside or named not in holders)
+        for text, words, links, article, aside, named in parser.blocks
+    ]
     edge = [("", 0, 0.0, 0, 0)]
     return [
         (text, float(words), links, float(before[1]), before[2], float(after[1]), after[2], float(article), float(aside))

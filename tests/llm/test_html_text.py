@@ -37,3 +37,28 @@ def test_long_page_is_whole(spark):
 def test_text_after_unknown_marked_sections_is_kept(spark):
     pages = [f"<article><p>one</p>{x}<p>two</p></article>" for x in ("<![x]>", "<![ ]>", "<![]>", "<![if !IE]>", "<![CDATA[x]]>")]
     assert texts(spark, [*pages, "<article><p>one</p><![x"])[:5] == ["one\ntwo"] * 5
+
+
+def test_names_of_the_layout_do_not_hide_the_article(spark):
+    story = "<p>A short story about tea.</p><p>It ends well.</p>"
+    beside = "<div class='sidebar'><p>Read this other thing.</p></div>"
+    pages = [
+        f"<div class='content has-sidebar'><article>{story}</article>{beside}</div>",
+        f"<article class='post comments-open'>{story}{beside}</article>",
+        f"<div class='layout--with-sidebar no-ads'><main>{story}</main></div>{beside}",
+        f"<div id='header-content'><div class='widget'><article>{story}{beside}</article></div></div>",
+        f"<article>{story}</article><section id='comments'><article><p>I like it.</p></article></section>",
+    ]
+    assert texts(spark, pages) == ["A short story about tea.\nIt ends well."] * 5
+
+
+def test_paragraphs_and_items_end_where_the_next_one_starts(spark):
+    pages = [
+        "<article><p class='ad'>Buy more tea.<p>One.<p>Two.</article>",
+        "<article><p class='ad'>Buy more tea.<h2>One.</h2>Two.</article>",
+        "<article><ul><li class='ad'><div>Buy more tea.<li>One.<li>Two.</ul></article>",
+        "<article><dl><dt class='ad'>Buy more tea.<dd>One.<dt>Two.</dl></article>",
+        "<article><table><tr><td class='ad'>Buy more tea.<td>One.<tr><td>Two.</table></article>",
+        "<article><ul><li>One.<ul class='menu'><li>Tea<li>Cake</ul><li>Two.</ul></article>",
+    ]
+    assert texts(spark, pages) == ["One.\nTwo."] * 6
