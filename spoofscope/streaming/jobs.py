@@ -110,9 +110,10 @@ def _on_time(batch: DataFrame) -> DataFrame:
 
 
 class RecentRows:
-    """The last :data:`RECENT_ROWS` rows of every channel, as each micro-batch left them below ``path``.
+    """The rows that live features need, as each micro-batch left them below ``path``.
 
-    Rows that arrived more than a day before the newest one are forgotten. The
+    These are all rows of epochs that on-time rows can still join, and the
+    :data:`RECENT_ROWS` rows of every channel before them. Rows that arrived more than a day before the newest one are forgotten. The
     state a batch started from stays, so that a replay finds it again; older
     ones are removed if this run wrote them.
     """
@@ -122,7 +123,7 @@ class RecentRows:
         self.written: list[str] = []
 
     def before(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of a batch (``fresh``) after the newest rows that each channel had before it."""
+        """The rows of a batch (``fresh``) after the recent rows that each channel had before it."""
         spark = rows.sparkSession
         seen = rows.withColumn("fresh", F.lit(True))
         last = attempts.complete_attempt(spark, f"{self.path}/batch={batch_id - 1}")
@@ -137,9 +138,15 @@ class RecentRows:
 
     def _newest(self, seen: DataFrame) -> DataFrame:
         newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]).cast("bigint"))
-        age = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(*[F.desc(c) for c in self.order]))
-        current = seen.dropna(subset=list(SERIES_KEYS)).where(F.col("ingest_ts") >= newest - F.expr("interval 1 day"))
-        return current.withColumn("age", age).where(F.col("age") <= RECENT_ROWS).drop("age", "fresh")
+        still_open = F.coalesce(F.col("time") >= F.unix_millis(newest) - F.lit(int(ALLOWED_LATENESS_S * 1000)), F.lit(False))
+        age = F.row_number().over(Window.partitionBy(*SERIES_KEYS, "open").orderBy(*[F.desc(c) for c in self.order]))
+        current = seen.where(F.col("ingest_ts") >= newest - F.expr("interval 1 day")).withColumn("open", still_open)
+        return current.withColumn("age", age).where(F.col("open") | (F.col("age") <= RECENT_ROWS)).drop("age", "open", "fresh")
+
+    def changed_epochs(self, seen: DataFrame) -> DataFrame:
+        """Keys of the epochs whose features look back at a fresh row, their own included."""
+        w = Window.partitionBy(*SERIES_KEYS).orderBy(*self.order).rowsBetween(-series.LOOKBACK, 0)
+        return seen.withColumn("changed", F.max("fresh").over(w)).where("changed").select(*EPOCH_KEYS).distinct()
 
 
 def channel_rolling(rows: DataFrame) -> DataFrame:
@@ -159,7 +166,7 @@ def stream_channel_rolling(spark: SparkSession, data_dir: str, work_dir: str | N
 
     Rows arriving more than 600 s after their epoch are ignored. Each
     micro-batch writes the features of its rows to ``live``, as known from the
-    channel's last 20 rows when they arrived. A row may still arrive between
+    channel's recent rows when they arrived. A row may still arrive between
     older ones, so the rows themselves are kept too, and when the stream has
     caught up, the features over the complete series are returned. These
     depend on neither the order of files nor restarts.
@@ -183,11 +190,14 @@ def stream_live_detection(
 ) -> DataFrame:
     """Live alarms: receiver rows scored as they arrive with a stored bundle (by default the usable one trained last).
 
-    Each micro-batch builds the features of its epochs from its own rows and the
-    last 20 rows of every channel before it, never from later ones, and writes
-    the epochs' scores. An epoch that gets more rows in a later batch is scored
-    again; its latest score counts. Returned are the epochs scoring above the
-    bundle's threshold. Rows arriving more than 600 s after their epoch are ignored.
+    Features never look at later epochs. Each micro-batch writes to ``scores``
+    the scores of the epochs that its rows change, built from all their rows so
+    far: every channel keeps its rows of the last 600 s and 20 rows before them.
+    Files may also bring rows older than that, so the rows themselves are kept
+    too, and when the stream has caught up, the epochs that score above the
+    bundle's threshold over the complete series are returned. These depend on
+    neither the order of files nor restarts. Rows arriving more than 600 s after
+    their epoch are ignored.
     """
     work = work_dir or shared_dir(spark, "stream_live_detection", unique=True)
     run, trees = stored_bundle(spark, data_dir, run_id)
@@ -195,16 +205,19 @@ def stream_live_detection(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _on_time(batch).persist()
+        _write_batch(rows, f"{work}/rows", batch_id)
         seen = recent.before(rows, batch_id)
         features = epochs.epoch_features(seen.drop("fresh"), label=None, causal=True)
-        touched = features.join(rows.select(*EPOCH_KEYS).distinct(), list(EPOCH_KEYS), "left_semi")
-        _write_batch(ensemble_scores(touched, trees), f"{work}/scores", batch_id)
+        changed = features.join(recent.changed_epochs(seen), list(EPOCH_KEYS), "left_semi")
+        _write_batch(ensemble_scores(changed, trees), f"{work}/scores", batch_id)
         rows.unpersist()
 
     _run(table_stream(spark, data_dir, "scoring_log", SCORING_SCHEMA), handle, f"{work}/checkpoint")
-    scores = _read_batches(spark, f"{work}/scores", "log_id string, time bigint, prob double")
-    latest = scores.groupBy(*EPOCH_KEYS).agg(F.max_by("prob", "batch").alias("Confidence"))
-    return latest.where(F.col("Confidence") > run["threshold_used"]).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
+    fields = _on_time(spark.createDataFrame([], SCORING_SCHEMA)).schema.fields
+    rows = _read_batches(spark, f"{work}/rows", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields))
+    scores = ensemble_scores(epochs.epoch_features(rows.drop("batch"), label=None, causal=True), trees)
+    alarms = scores.select(*EPOCH_KEYS, F.col("prob").alias("Confidence")).where(F.col("prob") > run["threshold_used"])
+    return alarms.withColumn("run_id", F.lit(run["run_id"]).cast("long"))
 
 
 def stream_epoch_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -65,11 +65,15 @@ def test_channel_features_span_batches(spark, tmp_path):
     assert [tuple(r)[4:] for r in live] == final
 
 
-def test_live_alarms_by_hand(spark, tmp_path):
-    # The mean of CN0 over a channel's last five rows must exceed 30 for an alarm.
+def _store_detector(spark, path):
+    """The mean of CN0 over a channel's last five rows must exceed 30 for an alarm."""
     trees = [(1, 0, 0, ["CN0_rollmean5_mean"], [30.0], [0.0, -4.0, 4.0])]
-    spark.createDataFrame([(1, T0, 0.5, [0], 1, 1, 0.1, ["CN0_rollmean5_mean"])], MODEL_RUNS_SCHEMA).write.parquet(f"{tmp_path}/model_runs.parquet")
-    spark.createDataFrame(trees, FOLD_TREES_SCHEMA).write.parquet(f"{tmp_path}/fold_trees.parquet")
+    spark.createDataFrame([(1, T0, 0.5, [0], 1, 1, 0.1, ["CN0_rollmean5_mean"])], MODEL_RUNS_SCHEMA).write.parquet(f"{path}/model_runs.parquet")
+    spark.createDataFrame(trees, FOLD_TREES_SCHEMA).write.parquet(f"{path}/fold_trees.parquet")
+
+
+def test_live_alarms_by_hand(spark, tmp_path):
+    _store_detector(spark, tmp_path)
     raw = _arriving(series_values(spark, [20, 20, 35, 35, 55])).drop("spoofed")
     for part in (raw.where("time < 3000"), raw.where("time >= 3000")):
         part.coalesce(1).write.mode("append").parquet(str(tmp_path / "scoring_log.parquet"))
@@ -77,6 +81,21 @@ def test_live_alarms_by_hand(spark, tmp_path):
     assert [r["time"] for r in got.collect()] == [4000]
 
 
+def test_late_rows_rescore_an_epoch_from_all_its_channels(spark, tmp_path):
+    _store_detector(spark, tmp_path)
+    # Two channels at 50 raise alarms in all 40 epochs; a third one at 1 comes late and can't lower a mean to 30.
+    rows = [{"channel": c, "time": 1000 * t, "CN0": "50"} for t in range(40) for c in ("a", "b")]
+    on_time = _arriving(tracking_rows(spark, rows)).drop("spoofed")
+    late = tracking_rows(spark, [{"channel": "c", "time": 2000, "CN0": "1"}]).drop("spoofed")
+    late = late.withColumn("ingest_ts", F.timestamp_millis(F.lit(45_000)))
+    for part in (on_time, late):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "scoring_log.parquet"))
+        got = jobs.stream_live_detection(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    assert sorted(r["time"] for r in got.collect()) == [1000 * t for t in range(40)]
+    live = jobs._read_batches(spark, str(tmp_path / "work/scores"), "log_id string, time bigint, prob double")
+    assert [(r["time"], r["prob"] > 0.5) for r in live.where("batch = 1").collect()] == [(2000, True)]
+
+
 def test_streams_without_usable_rows(spark, tmp_path):
     tracking_rows(spark, [{"Pseudorange_m": "--"}]).write.parquet(str(tmp_path / "tracking_log.parquet"))
     assert jobs.stream_epoch_stats(spark, str(tmp_path)).count() == 0
