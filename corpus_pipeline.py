@@ -37,11 +37,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids (packed, four bytes each) in place of the text; decoding gives it back."""
+    """Documents with their token ids (packed, four bytes each) and the digest of the text decoded from them."""
     bpe = byte_bpe.ByteBpe(spark)
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    encoded = docs.select(*rest, bpe.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("n_tokens", byte_bpe.token_count(F.col("ids")))
+    coded = docs.select(*rest, bpe.round_trip(F.col("text")).alias("_coded"))
+    ids = F.col("_coded.ids")
+    return coded.select(
+        *rest, ids.alias("ids"), byte_bpe.token_count(ids).alias("n_tokens"), F.sha2("_coded.decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
