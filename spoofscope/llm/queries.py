@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoofscope.llm import byte_bpe, chat_format, html_text, near_dedup, quality, source_mix, substring_dedup, vector_search
+from spoofscope.llm import (
+    byte_bpe, chat_format, html_text, lexical_search, near_dedup, quality, source_mix, substring_dedup, vector_search,
+)
 from spoofscope.llm.exact_dedup import duplicate_groups
 from spoofscope.llm.labelled import held_out
 from spoofscope.llm.storage import corpus_table
@@ -102,3 +104,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("t.score") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.arrays_zip(F.col("t.starts").alias("start"), F.col("t.ends").alias("end")).alias("offending"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to look for leaked test data."""
+    index = lexical_search.build_index(corpus_table(spark, data_dir, "documents"))
+    found = lexical_search.search(index, corpus_table(spark, data_dir, "benchmark"), "item_id")
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
