@@ -20,9 +20,11 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spoofscope.llm.storage import stored
 
@@ -32,10 +34,12 @@ SHARD_WORDS = 1 << 22
 POSTINGS = 256
 #: Texts searched for together.
 TEXTS_AT_ONCE = 1_000
-INDEX = (
-    "shard string, term string, documents bigint, last array<int>, most array<int>, shortest array<int>, blocks array<binary>,"
-    " ids array<bigint>, lengths array<int>"
+INDEX = pa.schema(
+    [("shard", pa.string()), ("term", pa.string()), ("documents", pa.int64())]
+    + [(name, pa.list_(pa.int32())) for name in ("last", "most", "shortest")]
+    + [("blocks", pa.list_(pa.binary())), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32()))]
 )
+ROWS_AT_ONCE = 10_000
 #: Everything but digits, letters and non-ASCII characters separates terms.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -52,15 +56,21 @@ def query_terms(text: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(TERM), F.lit(0))
 
 
-def packed(places: np.ndarray, times: np.ndarray, before: int) -> bytes:
-    """Postings as gaps and counts in the narrowest integers that hold them; ``before`` is the place before the first."""
-    numbers = np.concatenate([np.diff(places, prepend=before), times])
-    kind = np.min_scalar_type(int(numbers.max()))
-    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+def packed(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Rows ``starts`` to ``ends`` of the table ``numbers`` as blocks, each in the narrowest integers that hold it."""
+    widths = 1 << np.searchsorted([1 << 8, 1 << 16], np.maximum.reduceat(numbers.max(axis=1), starts), side="right")
+    # A block is cut from the copy of the whole table that has its width.
+    whole = {w: numbers.astype(f"u{w}").tobytes() for w in (1, 2, 4)}
+    row = numbers.shape[1]
+    return [
+        bytes([w]) + whole[w][row * w * start : row * w * end]
+        for w, start, end in zip(widths.tolist(), starts.tolist(), ends.tolist())
+    ]
 
 
 def unpacked(block: bytes, before: int) -> tuple[np.ndarray, np.ndarray]:
-    gaps, times = np.frombuffer(block, f"u{block[0]}", offset=1).astype(np.int64).reshape(2, -1)
+    """Places of a block's documents, counted on from the place ``before``, and the term's occurrences in them."""
+    gaps, times = np.frombuffer(block, f"u{block[0]}", offset=1).astype(np.int64).reshape(-1, 2).T
     return gaps.cumsum() + before, times
 
 
@@ -80,25 +90,38 @@ class ShardBuilder:
             self.codes.append(np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found)))
             self.words += len(found)
 
-    def rows(self, shard: str) -> pd.DataFrame:
-        """One row per term, and one without a term that holds the documents' ids and lengths."""
-        size = len(self.ids)
-        lengths = np.array([len(c) for c in self.codes])
+    def rows(self, shard: str) -> Iterator[pa.RecordBatch]:
+        """One row that holds the documents' ids and lengths, then one row per term."""
+        size, lengths = len(self.ids), np.array([len(c) for c in self.codes])
+        own = {"shard": shard, "documents": size, "ids": self.ids, "lengths": lengths.tolist()}
+        yield pa.RecordBatch.from_pylist([own], INDEX)
         pairs, times = np.unique(np.concatenate(self.codes) * size + np.repeat(np.arange(size), lengths), return_counts=True)
-        places = pairs % size
-        ends = np.cumsum(np.bincount(pairs // size)).tolist()
-        out = [(shard, None, size, None, None, None, None, self.ids, lengths)]
-        for term, start, end in zip(self.numbers, [0, *ends], ends):
-            cuts = range(start, end, self.block)
-            last = places[[min(c + self.block, end) - 1 for c in cuts]]
-            blocks = [
-                packed(places[c : min(c + self.block, end)], times[c : min(c + self.block, end)], before)
-                for c, before in zip(cuts, [0, *last.tolist()])
-            ]
-            most = np.maximum.reduceat(times[start:end], range(0, end - start, self.block))
-            shortest = np.minimum.reduceat(lengths[places[start:end]], range(0, end - start, self.block))
-            out.append((shard, term.decode(), end - start, last, most, shortest, blocks, None, None))
-        return pd.DataFrame(out, columns=[field.split()[0] for field in INDEX.split(", ")])
+        places, held = pairs % size, np.bincount(pairs // size)
+        first = np.cumsum(held) - held
+        blocks = -(-held // self.block)
+        offsets = np.append(0, np.cumsum(blocks))
+        starts = np.repeat(first, blocks) + self.block * (np.arange(offsets[-1]) - np.repeat(offsets[:-1], blocks))
+        ends = np.append(starts[1:], len(places))
+        gaps = np.diff(places, prepend=0)
+        gaps[first] = places[first]
+
+        def per_term(values) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+        columns = {
+            "shard": pa.repeat(shard, len(held)),
+            "term": pa.array(list(self.numbers), pa.binary()).cast(pa.string()),
+            "documents": pa.array(held),
+            "last": per_term(pa.array(places[ends - 1], pa.int32())),
+            "most": per_term(pa.array(np.maximum.reduceat(times, starts), pa.int32())),
+            "shortest": per_term(pa.array(np.minimum.reduceat(lengths[places], starts), pa.int32())),
+            "blocks": per_term(pa.array(packed(np.stack([gaps, times], axis=1), starts, ends), pa.binary())),
+        }
+        rows = pa.RecordBatch.from_arrays(
+            [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(len(held), f.type) for f in INDEX], schema=INDEX
+        )
+        for start in range(0, len(held), ROWS_AT_ONCE):
+            yield rows.slice(start, ROWS_AT_ONCE)
 
 
 def build_index(
@@ -106,20 +129,20 @@ def build_index(
 ) -> DataFrame:
     """The index of all documents with a term and an id, stored in the shared folder."""
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, built = TaskContext.get().partitionId(), count()
         shard = ShardBuilder(block)
         for batch in batches:
-            for doc_id, text in zip(batch["id"].tolist(), batch["text"]):
+            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
                 shard.add(doc_id, text)
                 if shard.words >= shard_words:
-                    yield shard.rows(f"{part}-{next(built)}")
+                    yield from shard.rows(f"{part}-{next(built)}")
                     shard = ShardBuilder(block)
         if shard.words:
-            yield shard.rows(f"{part}-{next(built)}")
+            yield from shard.rows(f"{part}-{next(built)}")
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    return stored(rows.mapInPandas(index, INDEX), "lexical_index")
+    return stored(rows.mapInArrow(index, from_arrow_schema(INDEX)), "lexical_index")
 
 
 class Postings:

@@ -3,10 +3,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from rows import documents, odd_texts, sentences, words
 
-from spoofscope.llm import lexical_search
-from spoofscope.llm.lexical_search import build_index, search
+from spoofscope.llm.lexical_search import build_index, packed, search, unpacked
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -59,8 +59,8 @@ def test_rows_without_an_id_and_empty_tables(spark):
 
 
 def test_blocks_keep_their_postings():
-    import numpy as np
-
-    places, times = np.array([3, 4, 900, 70_000]), np.array([1, 2, 1, 300])
-    back = lexical_search.unpacked(lexical_search.packed(places, times, 2), 2)
-    assert [a.tolist() for a in back] == [places.tolist(), times.tolist()]
+    gaps = np.array([[3, 1], [1, 2], [896, 1], [69_100, 300]])
+    blocks = packed(gaps, np.array([0, 2, 3]), np.array([2, 3, 4]))
+    assert [b[0] for b in blocks] == [1, 2, 4]
+    assert [a.tolist() for a in unpacked(blocks[0], 0)] == [[3, 4], [1, 2]]
+    assert [a.tolist() for a in unpacked(blocks[2], 900)] == [[70_000], [300]]
