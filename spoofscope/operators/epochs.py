@@ -17,7 +17,7 @@ fine-grained and never skewed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -191,10 +191,25 @@ def channel_features(rows: DataFrame, chunk_ms: int | None = DEFAULT_CHUNK_MS, c
     return feats.select(*keep, *derived, *[_stat(c, s, w).alias(f"{c}_{s}") for c, s in CROSS_CHANNEL_SPEC])
 
 
+def further_feature_names(measures: Sequence[str]) -> dict[str, list[str]]:
+    """Names of the four epoch features of each further measure, told apart from the 428 where they would clash."""
+    taken, out = {n.lower() for n in feature_names()} | {*EPOCH_KEYS, "spoofed"}, {}
+    for m in sorted(measures):
+        own = [f"{m}_{s}" for s in ROLLUP_STATS]
+        while taken & {n.lower() for n in own}:
+            own = [f"further_{n}" for n in own]
+        taken |= {n.lower() for n in own}
+        out[m] = own
+    return out
+
+
 def epoch_features(rows: DataFrame, label: str | None = "spoofed", chunk_ms: int | None = DEFAULT_CHUNK_MS,
-                   causal: bool = False) -> DataFrame:
+                   causal: bool = False, further: Mapping[str, str] = {}) -> DataFrame:
     """One feature row per epoch: 428 features, plus the label when ``label`` is given.
 
+    ``further`` names columns of ``rows`` that hold measures beyond the twelve
+    (column: measure); their roll-ups become features as well.
+
     The cross-channel statistics are constant within an epoch, so their
     roll-up is computed inside the same aggregate: mean, maximum and minimum
     equal the statistic and the deviation is 0.
@@ -205,6 +220,9 @@ def epoch_features(rows: DataFrame, label: str | None = "spoofed", chunk_ms: int
         v = F.coalesce(_stat(c, s).cast("double"), F.lit(0.0))
         name = f"{c}_{s}"
         aggs += [v.alias(f"{name}_mean"), F.lit(0.0).alias(f"{name}_std"), v.alias(f"{name}_max"), v.alias(f"{name}_min")]
+    names = further_feature_names(list(further.values()))
+    for column, measure in sorted(further.items(), key=lambda item: item[1]):
+        aggs += [agg.alias(name) for agg, name in zip(rollup_aggs([column]), names[measure])]
     if label is not None and label in feats.columns:
         aggs.append(label_agg(label))
     return feats.groupBy(*EPOCH_KEYS).agg(*aggs)

@@ -167,6 +167,15 @@ def oof_evaluation(scores: DataFrame) -> DataFrame:
     )
 
 
+def held_out_quality(scores: DataFrame) -> DataFrame:
+    """One row over all held-out scores: weighted F1 at 0.5 and mean log loss."""
+    attacked, alarm = F.col("label") == 1, F.col("prob") > 0.5
+    tn, fp, fn, tp = (F.count_if(c) for c in (~attacked & ~alarm, ~attacked & alarm, attacked & ~alarm, attacked & alarm))
+    # A probability of exactly 0 or 1 would make one wrong epoch's loss infinite.
+    right = F.greatest(F.when(attacked, F.col("prob")).otherwise(1 - F.col("prob")), F.lit(1e-15))
+    return scores.agg(weighted_f1(tn, fp, fn, tp).alias("weighted_f1"), F.avg(-F.log(right)).alias("logloss"))
+
+
 def attack_catch_report(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per run and true attack: its span, epochs and alarms, and how long after its start it was first noticed.
 

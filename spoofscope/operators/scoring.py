@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoofscope.operators.ordered import ordered_positions
+from spoofscope.operators.percentiles import exact_percentiles
 
 MAX_FOLDS = 5
 DEFAULT_THRESHOLD = 0.5
@@ -74,21 +75,17 @@ def job_thresholds(runs: DataFrame) -> DataFrame:
 def score_summary(scores: DataFrame) -> DataFrame:
     """Per job: n, min, mean, exact interpolated median / p90 / p99, max.
 
-    The exact percentile keeps one counter per distinct score of the job;
-    for very large logs :func:`approx_score_percentiles` is the bounded option.
+    The percentiles need several looks at the scores (see
+    :func:`~spoofscope.operators.percentiles.exact_percentiles`), so store
+    scores that are dear to compute.
     """
-    q = F.percentile("prob", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
-    return (
-        scores.groupBy(*JOB)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("prob").alias("min"),
-            F.avg("prob").alias("mean"),
-            q.alias("_q"),
-            F.max("prob").alias("max"),
-        )
-        .select(*JOB, "n", "min", "mean", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"),
-                F.col("_q")[2].alias("p99"), "max")
+    summary = scores.groupBy(*JOB).agg(
+        F.count("prob").alias("n"), F.min("prob").alias("min"), F.avg("prob").alias("mean"), F.max("prob").alias("max")
+    )
+    q = exact_percentiles(scores, JOB, "prob", (0.5, 0.9, 0.99))
+    return summary.join(q, list(JOB)).select(
+        *JOB, "n", "min", "mean", F.col("percentiles")[0].alias("median"), F.col("percentiles")[1].alias("p90"),
+        F.col("percentiles")[2].alias("p99"), "max",
     )
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spoofscope.operators import cleaning, drift, epochs, folds, metrics, model, scoring
+from spoofscope.operators import cleaning, drift, epochs, feature_store, folds, metrics, model, quality, scoring
 from spoofscope.operators.importance import mean_feature_gain, top_features
 from spoofscope.operators.trees import ensemble_scores, top_contributions
 from spoofscope.session import shared_dir
@@ -28,7 +29,7 @@ from spoofscope.sources.tables import MODEL_RUNS_SCHEMA, read_table, scoring_log
 log = logging.getLogger(__name__)
 
 
-def _fingerprint(spark: SparkSession, path: str, *extra: object) -> str:
+def fingerprint(spark: SparkSession, path: str, *extra: object) -> str:
     """A key of the files below ``path`` (names, sizes, times) and of ``extra``."""
     fs, root = bundles.file_system(spark, path)
     files, found = fs.listFiles(root, True), []
@@ -38,23 +39,24 @@ def _fingerprint(spark: SparkSession, path: str, *extra: object) -> str:
     return hashlib.sha1("\n".join([*sorted(found), *map(str, extra)]).encode()).hexdigest()[:16]
 
 
-def _stored(spark: SparkSession, path: str, build) -> DataFrame:
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built if no earlier run completed it."""
     return spark.read.parquet(attempts.complete_attempt(spark, path) or attempts.write_once(build(), path))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored epoch feature table of the labeled log (built once per input)."""
-    key = _fingerprint(spark, table_path(data_dir, "tracking_log"), "train-features-v1")
+    key = fingerprint(spark, table_path(data_dir, "tracking_log"), "train-features-v1")
     path = shared_dir(spark, "features", key)
-    return _stored(spark, path, lambda: epochs.epoch_features(cleaning.surviving_rows(tracking_log(spark, data_dir))))
+    return stored_once(spark, path, lambda: epochs.epoch_features(cleaning.surviving_rows(tracking_log(spark, data_dir))))
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored epoch feature table of the unlabeled log; windows start cold, no label."""
-    key = _fingerprint(spark, table_path(data_dir, "scoring_log"), "score-features-v1")
+    key = fingerprint(spark, table_path(data_dir, "scoring_log"), "score-features-v1")
     path = shared_dir(spark, "features", key)
     raw = scoring_log(spark, data_dir)
-    return _stored(spark, path, lambda: epochs.epoch_features(cleaning.surviving_rows(raw), label=None))
+    return stored_once(spark, path, lambda: epochs.epoch_features(cleaning.surviving_rows(raw), label=None))
 
 
 def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,18 @@ def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_features(spark, data_dir)
 
 
+def refresh_training_features(store_dir: str, delivery: DataFrame) -> DataFrame:
+    """Bring the feature table at ``store_dir`` up to date with newly received raw rows.
+
+    Only logs that the delivery holds surviving rows of are computed anew.
+    Returns the whole table; ``refreshed`` tells these logs from the others.
+    """
+    spark = delivery.sparkSession
+    name = feature_store.refresh_features(store_dir, delivery)
+    changed = feature_store.refreshed_logs(spark, store_dir, name).withColumn("refreshed", F.lit(True))
+    return feature_store.read_features(spark, store_dir).join(changed, "log_id", "left").na.fill({"refreshed": False})
+
+
 def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabeled raw logs -> one stored feature row per epoch, ready for scoring."""
     return scoring_features(spark, data_dir)
@@ -90,8 +104,15 @@ _TRAINED: dict[tuple, TrainedDetector] = {}
 
 def trained_detector(spark: SparkSession, data_dir: str, params: model.BoostParams | None = None) -> TrainedDetector:
     """Train (or load the saved) five-fold detector bundle of the labeled log."""
+    return detector_of(spark, table_path(data_dir, "tracking_log"), params, lambda: training_features(spark, data_dir))
+
+
+def detector_of(
+    spark: SparkSession, logs_path: str, params: model.BoostParams | None, features: Callable[[], DataFrame]
+) -> TrainedDetector:
+    """The detector of the logs at ``logs_path``, trained on the epoch table that ``features`` gives unless it is saved."""
     params = params or model.BoostParams()
-    key = _fingerprint(spark, table_path(data_dir, "tracking_log"), params)
+    key = fingerprint(spark, logs_path, params)
     memo = (spark.sparkContext.applicationId, key)
     if memo in _TRAINED:
         return _TRAINED[memo]
@@ -99,16 +120,20 @@ def trained_detector(spark: SparkSession, data_dir: str, params: model.BoostPara
     path = attempts.complete_attempt(spark, root)
     if path is None:
         path = attempts.new_attempt(root)
-        _train(spark, data_dir, params, path, int(key[:15], 16))
+        _train(features(), params, path, int(key[:15], 16))
     models, thr, names, run = bundles.load_bundle(spark, path)
     out = TrainedDetector(path, int(run.first()["run_id"]), models, thr, names)
     _TRAINED[memo] = out
     return out
 
 
-def _train(spark: SparkSession, data_dir: str, params: model.BoostParams, path: str, run_id: int) -> None:
-    feats = training_features(spark, data_dir)
-    names = epochs.feature_names()
+#: Feature values in a task of the training table. Boosting runs very many short stages, which small tasks slow down.
+VALUES_PER_TASK = 1 << 23
+
+
+def _train(feats: DataFrame, params: model.BoostParams, path: str, run_id: int) -> None:
+    spark = feats.sparkSession
+    names = [c for c in feats.columns if c not in ("log_id", "time", "spoofed")]
     labels = feats.select("log_id", "time", "spoofed")
     blocks = folds.temporal_blocks(labels.select("log_id", "time"))
     block_folds = folds.stratified_group_folds(blocks, labels)
@@ -119,7 +144,8 @@ def _train(spark: SparkSession, data_dir: str, params: model.BoostParams, path:
         keep=("log_id", "time", "fold", "label"),
     )
     sinks.write_parquet(table, f"{path}/table")
-    table = spark.read.parquet(f"{path}/table").cache()
+    table = spark.read.parquet(f"{path}/table")
+    table = table.coalesce(max(1, table.count() * len(names) // VALUES_PER_TASK)).cache()
     models, weights = model.train_folds(table, params)
     oof = model.oof_scores(table, models)
     sinks.write_parquet(oof, f"{path}/oof")
@@ -203,13 +229,13 @@ def _chosen_run(runs: DataFrame, run_id: int | None) -> Row:
 
 
 def stored_bundle(spark: SparkSession, data_dir: str, run_id: int | None = None) -> tuple[Row, list[Row]]:
-    """A run of ``model_runs`` (:func:`_chosen_run`) and the trees of the fold models it loads."""
+    """A run of ``model_runs`` in ``data_dir`` (:func:`_chosen_run`) and the trees of the fold models it loads."""
     run = _chosen_run(read_table(spark, data_dir, "model_runs"), run_id)
     loaded = (F.col("run_id") == run["run_id"]) & F.col("fold").isin(run["folds_loaded"])
     return run, read_table(spark, data_dir, "fold_trees").where(loaded).collect()
 
 
-def _log_alignment(feats: DataFrame, run: Row) -> list[str]:
+def log_alignment(feats: DataFrame, run: Row) -> list[str]:
     names = list(run["feature_names"])
     rep = model.alignment_report(feats, names)
     log.info("run %s: features missing (set to 0): %s; extra (dropped): %s", run["run_id"], rep["missing"], rep["extra"])
@@ -224,33 +250,91 @@ def align_features(spark: SparkSession, data_dir: str, run_id: int | None = None
     """
     run = _chosen_run(read_table(spark, data_dir, "model_runs"), run_id)
     feats = scoring_features(spark, data_dir)
-    return model.align_features(feats, _log_alignment(feats, run)).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
+    return model.align_features(feats, log_alignment(feats, run)).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
 
 
-def detect_spoofing(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+def detect_spoofing(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Score the unlabeled log with a saved bundle: a verdict and confidence for every raw epoch.
 
     The bundle is run ``run_id`` of ``model_runs``, by default the usable one
-    trained last; a run without a loadable fold model is an error. Its fold
+    trained last; both it and its trees are tables of ``bundle_dir``, by
+    default of ``data_dir``. A run without a loadable fold model is an error. Its fold
     models up to the first gap score the epoch features (absent ones as 0), and
     its threshold, 0.5 when it has none, gives way to the histogram valley when
     no score reaches it. The new folder ``out_dir`` receives ``time,Spoofed,Confidence`` CSV
     files, the score distribution and the verdict summary.
     """
-    run, trees = stored_bundle(spark, data_dir, run_id)
+    bundle_dir = bundle_dir or data_dir
+    run, trees = stored_bundle(spark, bundle_dir, run_id)
     feats = scoring_features(spark, data_dir)
-    _log_alignment(feats, run)
-    own = read_table(spark, data_dir, "model_runs").where(F.col("run_id") == run["run_id"])
-    return _verdicts(spark, data_dir, ensemble_scores(feats, trees), own, run["run_id"], out_dir)
+    log_alignment(feats, run)
+    own = read_table(spark, bundle_dir, "model_runs").where(F.col("run_id") == run["run_id"])
+    return verdicts(scoring_log(spark, data_dir), ensemble_scores(feats, trees), own, run["run_id"], out_dir)
 
 
-def explain_alarms(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+def explain_alarms(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
     """For every alarm of :func:`detect_spoofing`, the 20 features that raised its score most."""
-    _, trees = stored_bundle(spark, data_dir, run_id)
-    alarms = detect_spoofing(spark, data_dir, run_id, out_dir).where("Spoofed = 1").select("log_id", "time")
+    _, trees = stored_bundle(spark, bundle_dir or data_dir, run_id)
+    alarms = detect_spoofing(spark, data_dir, run_id, out_dir, bundle_dir).where("Spoofed = 1").select("log_id", "time")
     return top_contributions(scoring_features(spark, data_dir).join(alarms, ["log_id", "time"], "left_semi"), trees)
 
 
+def revise_late_verdicts(spark: SparkSession, data_dir: str, run_id: int | None = None, bundle_dir: str | None = None) -> DataFrame:
+    """Epochs whose verdict changes once late rows have arrived: the first verdict and confidence, and the final ones.
+
+    First verdicts rest on the rows that arrived at most 600 s after their
+    epoch, final ones on all rows; each have their own features and effective
+    thresholds. Only logs with late rows are scored.
+    """
+    bundle_dir = bundle_dir or data_dir
+    run, trees = stored_bundle(spark, bundle_dir, run_id)
+    own = read_table(spark, bundle_dir, "model_runs").where(F.col("run_id") == run["run_id"])
+    rows = cleaning.surviving_rows(scoring_log(spark, data_dir))
+    late = quality.delay_seconds() > quality.ALLOWED_LATENESS_S
+    logs = rows.where(late).select("log_id").distinct()
+
+    def hits(features: DataFrame, name: str) -> DataFrame:
+        scored = ensemble_scores(features, trees).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
+        # Used for the threshold and again for the verdicts.
+        scored = sinks.stored(scored, shared_dir(spark, "revisions", name, unique=True))
+        judged = scoring.apply_threshold(scored, scoring.valley_threshold(scored, own))
+        return judged.select("log_id", "time", F.col("Spoofed").alias(f"{name}_spoofed"), F.col("prob").alias(f"{name}_confidence"))
+
+    first = hits(epochs.epoch_features(rows.where(~late).join(logs, "log_id", "left_semi"), label=None), "first")
+    final = hits(scoring_features(spark, data_dir).join(logs, "log_id", "left_semi"), "final")
+    both = final.join(first, ["log_id", "time"], "left").na.fill({"first_spoofed": 0, "first_confidence": 0.0})
+    return both.where("first_spoofed <> final_spoofed").select(
+        "log_id", "time", "first_spoofed", "first_confidence", "final_spoofed", "final_confidence"
+    )
+
+
+def tune_detector(
+    spark: SparkSession, data_dir: str, candidates: Sequence[tuple[int, int, float]] | None = None
+) -> DataFrame:
+    """Which settings (trees, depth, step) suit the labeled log best, judged on held-out epochs.
+
+    ``candidates`` are by default the distinct settings of ``model_runs``. Each
+    trains a full detector, which is saved, so the chosen one is ready for use.
+    """
+    settings = ["n_estimators", "max_depth", "learning_rate"]
+    if candidates is None:
+        candidates = [tuple(r) for r in read_table(spark, data_dir, "model_runs").select(*settings).distinct().collect()]
+    reports = []
+    for n, depth, step in sorted(candidates):
+        trained = trained_detector(spark, data_dir, model.BoostParams(n_estimators=n, max_depth=depth, learning_rate=step))
+        report = metrics.held_out_quality(trained.oof(spark)).first()
+        reports.append((n, depth, step, report["weighted_f1"], report["logloss"]))
+    best = min(reports, key=lambda r: (-r[3], r[4], *r[:3]))
+    return spark.createDataFrame(
+        [(*r, r == best) for r in reports],
+        "n_estimators int, max_depth int, learning_rate double, weighted_f1 double, logloss double, chosen boolean",
+    )
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str, limit: float = drift.LOG_DRIFT_LIMIT) -> DataFrame:
     """Per scored log and epoch feature, the drift from the training table; logs above ``limit`` are held back."""
     names = epochs.feature_names()
@@ -263,17 +347,17 @@ def detect_with_trained(spark: SparkSession, data_dir: str, out_dir: str | None
     det = trained_detector(spark, data_dir)
     models, _, names, run = bundles.load_bundle(spark, det.path)
     scored = model.ensemble_probability(model.assemble(scoring_features(spark, data_dir), names, keep=("log_id", "time")), models)
-    return _verdicts(spark, data_dir, scored, run, det.run_id, out_dir)
+    return verdicts(scoring_log(spark, data_dir), scored, run, det.run_id, out_dir)
 
 
-def _verdicts(spark: SparkSession, data_dir: str, scored: DataFrame, run: DataFrame, run_id: int, out_dir: str | None) -> DataFrame:
-    """Threshold, complete, report and export the scores of one bundle."""
-    out = out_dir or shared_dir(spark, "detections", unique=True)
+def verdicts(raw: DataFrame, scored: DataFrame, run: DataFrame, run_id: int, out_dir: str | None = None) -> DataFrame:
+    """Threshold, complete, report and export the scores of one bundle; ``raw`` holds the uncleaned rows of the scored logs."""
+    out = out_dir or shared_dir(raw.sparkSession, "detections", unique=True)
     scored = sinks.stored(scored.select(F.lit(run_id).cast("long").alias("run_id"), "log_id", "time", "prob"), f"{out}/scores")
     eff = sinks.stored(scoring.valley_threshold(scored, run), f"{out}/thresholds")
     hits = scoring.apply_threshold(scored, eff)
     # Every raw epoch gets a verdict, also of logs that cleaning lost whole.
-    epochs_ = scoring_log(spark, data_dir).select("log_id", "time").distinct()
+    epochs_ = raw.select("log_id", "time").distinct()
     same = epochs_["log_id"].eqNullSafe(hits["log_id"]) & epochs_["time"].eqNullSafe(hits["time"])
     timeline = sinks.stored(
         epochs_.join(hits, same, "left").select(

@@ -39,3 +39,8 @@ EPOCH_KEYS = ("log_id", "time")
 
 # Typed tracking row, as the ingest step writes it.
 TYPED_COLUMNS = ("log_id", "time", "channel", "PRN", *MEASURES, "spoofed", "ingest_ts")
+
+
+def quoted(column: str) -> str:
+    """A column name as Spark takes it literally, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"

@@ -13,6 +13,8 @@ one; no model at all is an error; no threshold means 0.5.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,26 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}"), True).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """A new small text file."""
+    fs, p = file_system(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray("".join(f"{line}\n" for line in lines).encode()))
+    finally:
+        out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file, also of one whose name hides it from Spark's readers."""
+    fs, p = file_system(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+
+
 def save_models(models: dict[int, GBTClassificationModel], run: DataFrame, path: str) -> None:
     """Save fold models and the run row; the bundle counts once :func:`mark_complete` has been called."""
     for k, m in sorted(models.items()):
@@ -66,6 +88,21 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[dict[int, GBTClassifica
     return models, float(thr), list(row["feature_names"]), run
 
 
+def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Nodes of the saved fold models: fold, tree, and each node's id, prediction, children and split."""
+    parts = []
+    for k in range(MAX_FOLDS):
+        if path_exists(spark, f"{path}/fold={k}/data"):
+            parts.append(
+                spark.read.parquet(f"{path}/fold={k}/data").select(
+                    F.lit(k).alias("fold"), F.col("treeID").cast("int").alias("tree"), "nodeData.id", "nodeData.prediction",
+                    F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
+                    F.col("nodeData.split.featureIndex").alias("feature"), F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def split_nodes(spark: SparkSession, path: str, run_id: int, feature_names: list[str]) -> DataFrame:
     """Split nodes of the saved fold models as (run_id, fold, tree, node, feature, gain, cover).
 

@@ -186,7 +186,7 @@ def stream_channel_rolling(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def stream_live_detection(
-    spark: SparkSession, data_dir: str, run_id: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_id: int | None = None, work_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
     """Live alarms: receiver rows scored as they arrive with a stored bundle (by default the usable one trained last).
 
@@ -200,7 +200,7 @@ def stream_live_detection(
     their epoch are ignored.
     """
     work = work_dir or shared_dir(spark, "stream_live_detection", unique=True)
-    run, trees = stored_bundle(spark, data_dir, run_id)
+    run, trees = stored_bundle(spark, bundle_dir or data_dir, run_id)
     recent = RecentRows(f"{work}/recent")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import series_values, tracking_rows
+from helpers import T0, dt, series_values, tracking_rows
 from spoofscope.operators import metrics
 from spoofscope.operators.folds import temporal_blocks
 from spoofscope.operators.trees import ensemble_scores, top_contributions
@@ -63,6 +63,21 @@ def test_detection_follows_the_chosen_run(spark, tmp_path):
         training.detect_spoofing(spark, str(tmp_path), run_id=2)
 
 
+def test_verdicts_revised_by_late_rows(spark, tmp_path):
+    # The epoch at 1 s looks attacked (weak signal) until a strong row comes an hour late; log M has no late rows.
+    start = int(T0.timestamp() * 1000)
+    seen = [("L", 0, "40", 0), ("L", 1, "20", 0), ("L", 2, "20", 600 - 2), ("M", 0, "20", 0), ("L", 1, "90", 3600), ("L", 3, "20", 3600)]
+    rows = [
+        {"log_id": log, "channel": f"ch{later}", "time": start + 1000 * s, "CN0": cn0, "ingest_ts": T0 + dt.timedelta(seconds=s + later)}
+        for log, s, cn0, later in seen
+    ]
+    _bundle(spark, str(tmp_path), tracking_rows(spark, rows))
+    got = training.revise_late_verdicts(spark, str(tmp_path)).orderBy("time").collect()
+    high, low = 1 / (1 + math.exp(-4)), 1 / (1 + math.exp(4))
+    assert [(r.log_id, r.time, r.first_spoofed, r.final_spoofed) for r in got] == [("L", start + 1000, 1, 0), ("L", start + 3000, 0, 1)]
+    assert [(r.first_confidence, r.final_confidence) for r in got] == [pytest.approx((high, low)), pytest.approx((0.0, high))]
+
+
 def test_attacks_caught_and_missed(spark):
     rows = [(1, t, 0, y, p) for t, y, p in zip(range(1, 6), [0, 1, 1, 0, 1], [0.9, 0.5, 0.6, 0.1, 0.2])]
     scores = spark.createDataFrame(rows, "run_id bigint, time bigint, fold int, label int, prob double")

@@ -58,3 +58,26 @@ def test_compaction_keeps_the_view_and_later_merges_work(spark, tmp_path):
     late = tracking_rows(spark, [{"time": 0, "CN0": "50", "ingest_ts": T0 + dt.timedelta(days=3)}])
     store.merge_into_store(path, store.accepted_with_text(late))
     assert _view(store.read_store(spark, path))[0]["CN0"] == 50.0
+
+
+def test_merges_during_a_compaction_survive_it(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "s")
+    rows = store.accepted_with_text(_raw(spark))
+    for low, high in ((0, 20_000), (20_000, 40_000)):
+        store.merge_into_store(path, rows.where((F.col("time") >= low) & (F.col("time") < high)))
+    new = store.accepted_with_text(tracking_rows(spark, [{"time": 77_000, "CN0": "33"}]))
+    finish = store.mark_complete
+
+    def merge_first(session, folder):
+        # Another job merges, and a second compaction ends, just before this one.
+        monkeypatch.setattr(store, "mark_complete", finish)
+        store.merge_into_store(path, new)
+        store.compact_store(session, path)
+        finish(session, folder)
+
+    monkeypatch.setattr(store, "mark_complete", merge_first)
+    store.compact_store(spark, path)
+    times = [r["time"] for r in store.read_store(spark, path).orderBy("time").collect()]
+    assert times == [1000 * t for t in range(40)] + [77_000]
+    report = store.compact_store(spark, path).first()
+    assert (report.merged_rows, report.stored_rows) == (rows.count() + 1, 41)
