@@ -27,6 +27,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A text is cut at the first safe boundary after this many characters.
 PIECE_CHARS = 20_000
 SAFE_BOUNDARY = re.compile(r"(?<=[^\W_])(?=[ \n])")
+#: Runs of white space that are handed to the encoder as one match, since its pattern search fails on very long ones.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def read_rank_file(path: str | None = None) -> bytes:
@@ -54,9 +56,19 @@ def pieces(text: str) -> Iterator[str]:
 
 
 def encode_text(text: str | None, codec: tiktoken.Encoding) -> bytes:
-    ids = array("I")
-    for piece in pieces(text or ""):
-        ids.extend(codec.encode_ordinary(piece))
+    text, ids, start = text or "", array("I"), 0
+
+    def add(stretch: str) -> None:
+        for piece in pieces(stretch):
+            ids.extend(codec.encode_ordinary(piece))
+
+    for run in LONG_SPACE.finditer(text) if len(text) > PIECE_CHARS else ():
+        # The split pattern matches white space up to its last character, which belongs to what follows.
+        end = run.end() - (run.end() < len(text))
+        add(text[start : run.start()])
+        ids.extend(codec._encode_single_piece(text[run.start() : end]))
+        start = end
+    add(text[start:])
     return _little_endian(ids).tobytes()
 
 

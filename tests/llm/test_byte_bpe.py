@@ -29,3 +29,17 @@ def test_round_trip_and_ids(spark):
         assert r.n == len(ids) and (r.both.ids, r.both.decoded) == (r.ids, r.back)
         assert bytes(r.ids) == b"".join(i.to_bytes(4, "little") for i in ids)
     assert documents(spark, []).select(bpe.encode(F.col("text"))).count() == 0
+
+
+def test_very_long_white_space():
+    codec = byte_bpe.encoding(byte_bpe.read_rank_file())
+
+    def ids(text):
+        packed = byte_bpe.encode_text(text, codec)
+        assert byte_bpe.decode_ids(packed, codec) == text.encode()
+        return packed
+
+    assert len(ids(" " * 2_000_000)) == 4 * 2_000_000
+    for middle in (" " * 30_000, " \n\t\u3000" * 9_000, "\x1c" * 30_000):
+        for text in (f"word{middle}next", f"!{middle}!", f"{middle}\n", f"a {middle}1{middle}b"):
+            assert ids(text) == b"".join(i.to_bytes(4, "little") for i in codec.encode_ordinary(text))
