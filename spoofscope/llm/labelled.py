@@ -35,6 +35,6 @@ def labelled_sample(
         others = first_by_hash(ids.join(labels, F.col("_picked") == labels["doc_id"], "left_anti"), unlabelled_rows)
         picked = picked.unionByName(others.withColumn("label", F.lit(None).cast("double")))
     # Small by construction: max_rows + unlabelled_rows pairs of numbers.
-    rows = documents.join(F.broadcast(picked), F.col("doc_id") == F.col("_picked"))
-    rows = rows.where(F.length("text") <= max_chars).select("_picked", *columns, "label")
+    texts = documents.where(F.length("text") <= max_chars).select(F.col("doc_id").alias("_doc"), *columns)
+    rows = texts.join(F.broadcast(picked), F.col("_doc") == F.col("_picked")).select("_picked", *columns, "label")
     return rows.toPandas().sort_values(["_picked", "text"]).drop(columns="_picked").reset_index(drop=True)
