@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return documents
 with the columns they got; :func:`run` stores each result and hands it on.
+
+A null text counts as an empty one, which is harmless, a copy of other empty
+texts, and encoded to no ids. Of equal texts the one with the largest id stays.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,9 +41,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids (packed, four bytes each) and the digest of the text decoded from them."""
+    """Documents with their token ids (packed, four bytes each) and the digest of the text decoded from them.
+
+    The new columns replace ``text`` and ``n_chars``, and columns of ``docs``
+    that have their names.
+    """
     bpe = byte_bpe.ByteBpe(spark)
-    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    rest = [c for c in docs.columns if c.lower() not in ("text", "n_chars", "ids", "n_tokens", "decoded_sha256")]
     coded = docs.select(*rest, bpe.round_trip(F.col("text")).alias("_coded"))
     ids = F.col("_coded.ids")
     return coded.select(
