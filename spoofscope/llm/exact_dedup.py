@@ -2,10 +2,12 @@
 
 Sampled splitters cut the texts into ranges of their leading characters, each
 range is sorted by whole text (Spark's sort spills to disk), and every text is
-compared in full with its neighbour: equal neighbours form a run, whose first
-row speaks for it. The copies of one text are dealt over several pieces by their
-id, so a text that makes up a third of the corpus is sorted by many tasks; its
-runs, one narrow row per piece, meet again by the digest of their text.
+compared in full with its neighbour. Equal neighbours form a run, whose first
+row has the id that stays.
+
+Texts so frequent that they would fill a range are dealt over several pieces by
+their id, so that many tasks sort them. Only their runs, one narrow row a piece,
+meet again by the digest of their text.
 """
 
 from __future__ import annotations
@@ -28,6 +30,15 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(translated)
 
 
+def with_pieces(rows: DataFrame, pieces: int) -> DataFrame:
+    """``rows`` with the ``piece`` that sorts them: 0, or for texts that would fill a range (``split``) one of ``pieces`` by id."""
+    heads = rows.groupBy("head", "bytes").agg(F.count(F.lit(1)).alias("rows"))
+    # Each has more than one row in ``pieces``, so there are fewer than ``pieces`` of them.
+    frequent = heads.where(F.col("rows") > max(1, rows.count() // pieces)).select("head", "bytes", F.lit(True).alias("split"))
+    piece = F.when(F.col("split"), F.pmod(F.xxhash64("id"), F.lit(pieces))).otherwise(0)
+    return rows.join(F.broadcast(frequent), ["head", "bytes"], "left").withColumn("piece", piece)
+
+
 def duplicate_groups(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
@@ -46,33 +57,41 @@ def duplicate_groups(
     pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     raw = df.select(F.col(id_col).alias("id"), text.alias("raw")).select(
-        "id",
-        "raw",
-        lower_ascii(F.substring("raw", 1, HEAD)).alias("head"),
-        F.octet_length("raw").alias("bytes"),
-        F.pmod(F.xxhash64("id"), F.lit(pieces)).alias("piece"),
+        "id", "raw", lower_ascii(F.substring("raw", 1, HEAD)).alias("head"), F.octet_length("raw").alias("bytes")
     )
-    ranges = raw.repartitionByRange("head", "bytes", "piece").withColumn("text", lower_ascii(F.col("raw")))
+    dealt = with_pieces(raw, pieces)
+    ranges = dealt.repartitionByRange("head", "bytes", "piece").withColumn("text", lower_ascii(F.col("raw")))
     first_id = F.col("id").desc_nulls_last() if keep == "largest" else F.col("id").asc_nulls_last()
     in_piece = Window.partitionBy("head", "bytes", "piece").orderBy("text", first_id)
     compared = ranges.withColumn("opens", ~F.col("text").eqNullSafe(F.lag("text").over(in_piece)))
     # Only the first row of a run is digested; the others take over what it found.
-    of_run = F.last(F.when(F.col("opens"), F.sha2("text", 256)), ignorenulls=True)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = compared.select(
+        "id", "head", "bytes", "piece", "split", "opens", F.xxhash64("raw").alias("raw_hash"),
+        F.last(F.when(F.col("opens"), F.sha2("text", 256)), ignorenulls=True).over(so_far).alias("text_sha256"),
+        F.count_if("opens").over(so_far).alias("run"),
+    )
+    # The same ranges again, without the texts.
+    in_run = Window.partitionBy("head", "bytes", "piece", "run")
+    best = F.max("id") if keep == "largest" else F.min("id")
     rows = stored(
-        compared.select("id", of_run.over(so_far).alias("text_sha256"), F.xxhash64("raw").alias("raw_hash"), "opens"),
+        runs.select(
+            "id", "text_sha256", "raw_hash", "opens", "split",
+            best.over(in_run).alias("run_best"), F.count(F.lit(1)).over(in_run).alias("run_size"),
+        ),
         "content-sort",
     )
-    best = F.max("id") if keep == "largest" else F.min("id")
-    groups = stored(
-        rows.groupBy("text_sha256").agg(best.alias("best"), F.count(F.lit(1)).alias("n")).where("n > 1"),
-        "content-groups",
+    met = rows.where("split and opens").groupBy(F.col("text_sha256").alias("_digest")).agg(
+        (F.max("run_best") if keep == "largest" else F.min("run_best")).alias("best"), F.sum("run_size").alias("n")
     )
-    return rows.join(groups, "text_sha256", "left").select(
+    whole = rows.where("split is null").select("*", F.col("run_best").alias("best"), F.col("run_size").alias("n"))
+    # Frequent heads may still hold very many different texts, so this is an ordinary join.
+    parts = rows.where("split").join(met, F.col("text_sha256") == F.col("_digest")).drop("_digest")
+    return whole.unionByName(parts).select(
         "id",
-        F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("best")).alias("keep_id"),
-        F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("n").isNull() | (F.col("opens") & F.col("id").eqNullSafe(F.col("best")))).alias("kept"),
+        F.col("best").alias("keep_id"),
+        F.col("n").cast("long").alias("group_size"),
+        (F.col("opens") & F.col("id").eqNullSafe(F.col("best"))).alias("kept"),
         "text_sha256",
         "raw_hash",
     )

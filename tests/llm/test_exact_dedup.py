@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from rows import documents, odd_texts, sentences
 
-from spoofscope.llm.exact_dedup import drop_duplicates, duplicate_groups
+from spoofscope.llm.exact_dedup import drop_duplicates, duplicate_groups, with_pieces
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -45,3 +45,12 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
 def test_empty_table(spark):
     assert duplicate_groups(documents(spark, [])).count() == 0
     assert drop_duplicates(documents(spark, [])).count() == 0
+
+
+def test_only_texts_that_would_fill_a_range_are_split(spark):
+    # Made-up heads: 40 pairs of copies, and one text with a third of all rows.
+    rows = [(i, f"head {i // 2}", 9) for i in range(80)] + [(i, "hot", 3) for i in range(80, 120)]
+    got = with_pieces(spark.createDataFrame(rows, "id long, head string, bytes int"), 8).collect()
+    assert len(got) == 120
+    assert {r.piece for r in got if r.head != "hot"} == {0}
+    assert len({r.piece for r in got if r.head == "hot"}) > 4
