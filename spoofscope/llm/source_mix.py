@@ -7,6 +7,9 @@ more. Documents are ranked by their random odds divided by these inclusion
 odds, and a source takes the head of its ranking that fills the words still
 missing: a sample of fixed size with unequal probabilities.
 
+A document too long for the words still missing is passed over, and the filling
+goes on with shorter ones further down the ranking.
+
 The ranking is never collected. Word sums per slice of the ranking find the
 slice where a source is full, and only that slice is sorted. What is left is
 one row per source, from which each document's copies follow row by row.
@@ -26,6 +29,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
 #: Inclusion probabilities stay this far from 0 and 1, so that odds are finite.
 EDGE = 1e-9
+#: A source that is this close to its target, as a share of it, is full.
+NEAR = 0.002
+#: Documents below ``size`` up to a place in the ranking are taken.
+STEPS = "array<struct<size: double, slice: int, rank: double>>"
 
 
 def word_count(text: Column) -> Column:
@@ -114,44 +121,76 @@ def mix_plan(
     ranked = _with_rank(
         sizes.join(own, sizes["source"].eqNullSafe(own["_source"])), "id", F.col("weight"), seed, max_copies
     )
-    open_rows = F.col("_whole") < max_copies
-    slices = ranked.groupBy("_source", "_slice").agg(
-        F.sum(F.col("_whole") * F.col("size")).alias("certain"),
-        F.sum(F.when(open_rows, F.col("size")).otherwise(0)).alias("words"),
-        F.first("target").alias("target"),
-    )
-    in_source = Window.partitionBy("_source")
-    upto = in_source.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = slices.withColumn("missing", F.col("target") - F.sum("certain").over(in_source)).withColumn(
-        "upto", F.sum("words").over(upto)
-    )
-    cut = (
-        filled.where("upto > missing")
-        .groupBy("_source")
-        .agg(F.min_by(F.struct("_slice", (F.col("missing") - F.col("upto") + F.col("words")).alias("room")), "_slice").alias("c"))
-        .select(F.col("_source").alias("_cut_source"), "c._slice", "c.room")
-        .withColumnRenamed("_slice", "cut_slice")
-    )
-    cut = stored(cut, "mix-slices")
-    edge = ranked.join(cut, ranked["_source"].eqNullSafe(cut["_cut_source"]) & (F.col("_slice") == F.col("cut_slice")))
-    in_order = Window.partitionBy("_cut_source").orderBy("_rank", "id", "size")
-    words_before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = (
-        edge.where(open_rows)
-        .withColumn("before", words_before)
-        .where(F.col("before") + F.col("size") / 2 <= F.col("room"))
-        .groupBy(F.col("_cut_source").alias("_last_source"))
-        .agg(F.max("_rank").alias("cut_rank"))
+    ranked = stored(ranked.select("_source", "id", "size", "_whole", "_slice", "_rank"), "mix-ranks")
+    certain = ranked.groupBy("_source").agg(F.sum(F.col("_whole") * F.col("size")).alias("certain"))
+    plan = rates.join(certain, rates["source"].eqNullSafe(certain["_source"])).select(
+        *rates.columns, (F.col("target") - F.col("certain")).alias("missing"), F.array().cast(STEPS).alias("steps")
     )
-    return stored(
-        rates.join(cut, rates["source"].eqNullSafe(cut["_cut_source"]), "left")
-        .join(last, rates["source"].eqNullSafe(last["_last_source"]), "left")
-        .select(
-            *rates.columns,
-            F.coalesce("cut_slice", F.lit(SLICES)).alias("cut_slice"),
-            F.coalesce("cut_rank", F.lit(-1.0)).alias("cut_rank"),
+    open_rows = ranked.where((F.col("_whole") < max_copies) & (F.col("size") > 0))
+    while True:
+        plan = stored(plan, "mix-plan")
+        longer = _next_step(open_rows, plan)
+        if longer is None:
+            return plan
+        plan = longer
+
+
+def _taken(size: Column) -> Column:
+    """Whether one of a source's ``steps`` takes one more copy of a document of ``size``."""
+    here = F.col("_slice"), F.col("_rank")
+    return F.exists(
+        "steps",
+        lambda s: (size < s["size"]) & ((here[0] < s["slice"]) | ((here[0] == s["slice"]) & (here[1] <= s["rank"]))),
+    )
+
+
+def _next_step(open_rows: DataFrame, plan: DataFrame) -> DataFrame | None:
+    """``plan`` with one more step for sources that a document not yet taken would bring closer to their target.
+
+    Each step takes at least one document or, the first time, finds that none fits.
+    """
+    below = F.when(F.size("steps") == 0, F.lit(float("inf"))).otherwise(2 * F.col("missing"))
+    unfilled = plan.where(F.col("missing") > NEAR * F.col("target")).select("source", "missing", "steps", below.alias("below"))
+    left = open_rows.join(unfilled, F.col("_source").eqNullSafe(F.col("source")))
+    left = left.where((F.col("size") < F.col("below")) & ~_taken(F.col("size")))
+    slices = stored(
+        left.groupBy("source", "_slice").agg(
+            F.sum("size").alias("words"), F.first("missing").alias("missing"), F.first("below").alias("below")
         ),
-        "mix-plan",
+        "mix-slices",
+    )
+    if slices.isEmpty():
+        return None
+    upto = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    full = F.col("upto") > F.col("missing")
+    cut = stored(
+        slices.withColumn("upto", F.sum("words").over(upto))
+        .groupBy("source")
+        .agg(
+            F.coalesce(F.min(F.when(full, F.col("_slice"))), F.lit(SLICES + 1)).alias("cut_slice"),
+            F.coalesce(F.sum(F.when(~full, F.col("words"))), F.lit(0)).alias("before"),
+            F.first("below").alias("below"),
+        )
+        .withColumnRenamed("source", "cut_source"),
+        "mix-cuts",
+    )
+    in_cut = F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("_slice") == F.col("cut_slice"))
+    edge = left.join(cut.select("cut_source", "cut_slice", "before"), in_cut)
+    earlier = Window.partitionBy("cut_source").orderBy("_rank", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    words_before = F.col("before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    last = (
+        edge.withColumn("words_before", words_before)
+        .where(F.col("words_before") + F.col("size") / 2 <= F.col("missing"))
+        .groupBy(F.col("cut_source").alias("last_source"))
+        .agg(F.max("_rank").alias("cut_rank"), F.sum("size").alias("edge_words"))
+    )
+    steps = cut.join(last, cut["cut_source"].eqNullSafe(last["last_source"]), "left")
+    step = F.struct(F.col("below").alias("size"), F.col("cut_slice").alias("slice"), F.coalesce("cut_rank", F.lit(-1.0)).alias("rank"))
+    new = F.col("cut_slice").isNotNull()
+    return plan.join(steps, plan["source"].eqNullSafe(steps["cut_source"]), "left").select(
+        *[c for c in plan.columns if c not in ("missing", "steps")],
+        (F.col("missing") - F.coalesce("before", F.lit(0)) - F.coalesce("edge_words", F.lit(0))).alias("missing"),
+        F.when(new, F.array_append("steps", step)).otherwise(F.col("steps")).cast(STEPS).alias("steps"),
     )
 
 
@@ -163,25 +202,23 @@ def with_copies(
     weight: Column | None = None,
     max_copies: int = 2,
     seed: int = 7,
+    size: Column | None = None,
 ) -> DataFrame:
     """``df`` with ``_copies`` (how often the mix takes the row) and the source's ``_source_size``, ``_target``.
 
-    Rows that repeat an id are taken or left together.
+    ``size`` is the row's number of words, by default its column ``size``. Rows
+    that repeat an id and a size are taken or left together.
     """
     plan = plan.withColumnRenamed("source", "_plan_source")
     for name in ("source_size", "target"):
         plan = plan.withColumnRenamed(name, f"_{name}")
-    inner = ("rate", "mean_weight", "cut_slice", "cut_rank")
     own = df.select(F.struct(*[df[c] for c in df.columns]).alias("_row"), df[id_col].alias("_id"), df[source_col].alias("_of"),
-                    (F.lit(1.0) if weight is None else weight).alias("_weight"))
+                    (F.lit(1.0) if weight is None else weight).alias("_weight"), (df["size"] if size is None else size).alias("_size"))
     ranked = _with_rank(
         own.join(plan, F.col("_of").eqNullSafe(F.col("_plan_source"))), "_id", F.col("_weight"), seed, max_copies
     )
-    more = (F.col("_whole") < max_copies) & (
-        (F.col("_slice") < F.col("cut_slice"))
-        | ((F.col("_slice") == F.col("cut_slice")) & (F.col("_rank") <= F.col("cut_rank")))
-    )
-    return ranked.withColumn("_copies", (F.col("_whole") + more.cast("int")).cast("int")).drop(*inner).select(
+    more = (F.col("_whole") < max_copies) & _taken(F.col("_size"))
+    return ranked.withColumn("_copies", (F.col("_whole") + more.cast("int")).cast("int")).select(
         "_row.*", "_copies", "_source_size", "_target"
     )
 
@@ -208,5 +245,6 @@ def mix_documents(df: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     like any other value. An empty table gives an empty mix.
     """
     plan = mix_plan(document_sizes(df, id_col, source_col, text_col), weights, share, max_copies, seed)
-    taken = with_copies(df, plan, id_col, source_col, None, max_copies, seed).where("_copies > 0")
+    taken = with_copies(df, plan, id_col, source_col, None, max_copies, seed, word_count(F.col(text_col)))
+    taken = taken.where("_copies > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*df.columns)

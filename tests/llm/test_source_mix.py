@@ -54,6 +54,21 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert runs[0] == runs[1]
 
 
+def test_long_documents_are_passed_over_when_they_do_not_fit(spark):
+    rng = random.Random(12)
+    # Made-up sizes: a few documents hold most words of their source.
+    rows = [(i, f"s{i % 9}", int(rng.paretovariate(0.5)) % 20_000 + 1, 1.0) for i in range(900)]
+    sizes = spark.createDataFrame(rows, "id long, source string, size long, weight double")
+    got = with_copies(sizes, mix_plan(sizes), "id", "source").collect()
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        missing = own[0]["_target"] - sum(r["_copies"] * r["size"] for r in own)
+        # Every document may be taken once more than its certain copies.
+        certain = own[0]["_target"] // own[0]["_source_size"]
+        left_out = [r["size"] for r in own if r["_copies"] == certain < 2]
+        assert abs(missing) <= 0.01 * own[0]["_target"] or all(abs(missing - n) >= abs(missing) for n in left_out)
+
+
 def test_weighted_documents_are_taken_more_often(spark):
     rng = random.Random(10)
     df = documents(spark, [" ".join(words(rng, 20)) for _ in range(4000)], source=lambda i: "one")
