@@ -37,8 +37,8 @@ def test_saved_detector_has_its_reports(spark, sf_small):
     assert [r.fold for r in report] == [0, 1, 2, 3, 4]
     held = trained.oof(spark)
     assert sum(r.valid_epochs for r in report) == held.count() == training.training_features(spark, sf_small).count()
-    shown = spark.read.parquet(f"{trained.path}/reports/classification")
-    assert shown.select("threshold_kind").distinct().count() == 2 if "threshold_kind" in shown.columns else shown.count() > 0
+    shown = spark.read.parquet(f"{trained.path}/reports/classification").where("row = 'accuracy'").collect()
+    assert {(r.kind, r.support) for r in shown} == {("default", held.count()), ("tuned", held.count())}
     assert 0 < spark.read.parquet(f"{trained.path}/reports/top_features").count() <= 20
 
 
