@@ -10,9 +10,7 @@ occurrence but the first are cut out.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,50 +24,75 @@ from spoofscope.llm.storage import stored
 #: A span has at least so many parts of sentences and so many words.
 SPAN_SENTENCES = 3
 SPAN_WORDS = 25
+#: Spans handed on at a time.
+SPAN_ROWS = 100_000
 #: No part has more words. A repeated passage of SPAN_WORDS + 3 * PART_WORDS - 2 = 50 words thus holds a whole span
 #: wherever it starts and ends; at an end within a sentence, at most PART_WORDS of its words stay.
 PART_WORDS = 9
-#: Sentences end at these marks or at a line end.
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|\Z)\s*")
-#: Spans handed on at a time.
-SPAN_ROWS = 100_000
+#: Sentences end with a word that ends in one of these marks, or at a line end.
+MARKS = ".!?"
 WORD = re.compile(r"\S+\s*")
-
-
-def _last_words(words: list[str]) -> list[int]:
-    """Where the parts of a sentence end: at the least checksum of any ``PART_WORDS`` consecutive words."""
-    sums = [crc32(w.encode("utf-8", "surrogatepass")) for w in words]
-    found, least = [], -1
-    for first in range(len(sums) - PART_WORDS + 1):
-        newest = first + PART_WORDS - 1
-        if least < first:
-            least = sums.index(min(sums[first : newest + 1]), first)
-        elif sums[newest] < sums[least]:
-            least = newest
-        else:
-            continue
-        found.append(least)
-    return found
-
-
-def sentences(text: str) -> list[tuple[int, int, bytes, int]]:
-    """``(start, end, normalised bytes, words)`` of the parts of sentences, which together cover the whole text."""
-    found = []
-
-    def add(start: int, end: int, words: list[str]) -> None:
-        if words:
-            found.append((start, end, " ".join(words).encode("utf-8", "surrogatepass"), len(words)))
-
-    for sentence in SENTENCE.finditer(text):
-        start, end = sentence.span()
-        words, done = text[start:end].lower().split(), 0
-        if len(words) >= PART_WORDS:
-            ends = [word.end() for word in WORD.finditer(text, start, end)]
-            for last in _last_words(words):
-                add(start, ends[last], words[done : last + 1])
-                start, done = ends[last], last + 1
-        add(start, end, words[done:])
-    return found
+#: Odd base of the polynomial over word hashes, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+class WordHashes(dict):
+    """63-bit hashes of words; the top bit tells whether the word ends a sentence."""
+
+    def __missing__(self, word: str) -> int:
+        digest = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
+        self[word] = digest | (word[-1] in MARKS) << 63
+        return self[word]
+
+
+def _parts(text: str, known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the word numbers at which parts begin or end."""
+    words, line_ends = [], []
+    for line in text.lower().split("\n"):
+        words += line.split()
+        line_ends.append(len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    ends = np.zeros(len(words) + 1, bool)
+    ends[1:] = hashes >> np.uint64(63)
+    ends[line_ends] = True
+    if len(words) >= PART_WORDS:
+        # Within a sentence, a part ends at the least hash of any PART_WORDS consecutive words.
+        sentence = np.cumsum(ends)[:-1]
+        whole = np.flatnonzero(sentence[: 1 - PART_WORDS] == sentence[PART_WORDS - 1 :])
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, PART_WORDS)
+        ends[whole + windows[whole].argmin(axis=1) + 1] = True
+    ends[0] = True
+    return hashes, np.flatnonzero(ends)
+
+
+def _runs(text: str, known: WordHashes, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end (word number) of every span, see :func:`spans`."""
+    hashes, bounds = _parts(text, known)
+    at = np.arange(len(bounds))
+    until = np.maximum(at + min_sentences, np.searchsorted(bounds, bounds + min_words))
+    since = np.minimum(at - min_sentences, np.searchsorted(bounds, bounds - min_words, side="right") - 1)
+    forward, backward = until < len(bounds), since >= 0
+    runs = np.concatenate([at[forward] * len(bounds) + until[forward], since[backward] * len(bounds) + at[backward]])
+    first, end = np.divmod(np.unique(runs), len(bounds))
+    first, end = bounds[first], bounds[end]
+    powers = np.full((2, len(hashes) + 1), [[BASE], [INVERSE]], np.uint64)
+    powers[:, 0] = 1
+    rising, falling = np.cumprod(powers, axis=1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * rising[:-1], out=sums[1:])
+    return ((sums[end] - sums[first]) * falling[first]).view(np.int64), first, end
+
+
+def _word_ends(text: str) -> np.ndarray:
+    """Where each word and the white space after it end; 0 for the text's start."""
+    return np.array([0, *(word.end() for word in WORD.finditer(text))])
+
+
+def sentences(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of the parts of sentences, which together cover the whole text."""
+    at = _word_ends(text)[_parts(text, WordHashes())[1]].tolist()
+    return list(zip(at, at[1:]))
 
 
 def spans(text: str, min_sentences: int = SPAN_SENTENCES, min_words: int = SPAN_WORDS) -> list[tuple[int, int, int]]:
@@ -78,38 +101,26 @@ def spans(text: str, min_sentences: int = SPAN_SENTENCES, min_words: int = SPAN_
     Both are needed: every part of a repeated passage then lies in a span
     that doesn't reach beyond the passage.
     """
-    parts = sentences(text)
-    total = [0]
-    for *_, words in parts:
-        total.append(total[-1] + words)
-    runs, end = set(), 0
-    for first in range(len(parts)):
-        end = max(end, first + min_sentences)
-        while end <= len(parts) and total[end] - total[first] < min_words:
-            end += 1
-        if end > len(parts):
-            break
-        runs.add((first, end))
-    first = 0
-    for end in range(min_sentences, len(parts) + 1):
-        while end - first > min_sentences and total[end] - total[first + 1] >= min_words:
-            first += 1
-        if total[end] - total[first] >= min_words:
-            runs.add((first, end))
-    found = []
-    for first, end in sorted(runs):
-        digest = xxhash.xxh64_intdigest(b" ".join([p[2] for p in parts[first:end]]))
-        found.append((digest - (1 << 63), parts[first][0], parts[end - 1][1]))
-    return found
-
-
-def _cut(text: str, starts, ends) -> str:
+    hashes, first, end = _runs(text, WordHashes(), min_sentences, min_words)
+    at = _word_ends(text)
+    return list(zip(hashes.tolist(), at[first].tolist(), at[end].tolist()))
+
+
+def _cut(text: str, repeated: np.ndarray, known: WordHashes, min_sentences: int, min_words: int) -> tuple[str | None, int]:
+    """``text`` without spans in ``repeated`` or seen before in it (None: unchanged), and the number of these spans."""
+    hashes, first, end = _runs(text, known, min_sentences, min_words)
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    again |= np.isin(hashes, repeated)
+    if not again.any():
+        return None, 0
+    ends = _word_ends(text)
     kept, at = [], 0
-    for start, end in sorted(zip(starts, ends)):
+    for start, stop in zip(ends[first[again]].tolist(), ends[end[again]].tolist()):
         if start > at:
             kept.append(text[at:start])
-        at = max(at, end)
-    return "".join([*kept, text[at:]])
+        at = max(at, stop)
+    return "".join([*kept, text[at:]]), int(again.sum())
 
 
 def remove_repeated_passages(
@@ -121,57 +132,52 @@ def remove_repeated_passages(
     The first occurrence, by id and then position, stays; later ones go, within
     a document too. Case and white space don't matter. Texts shorter than a span
     and texts without repeats come back unchanged, a null text as empty. Rows
-    that repeat both id and text count as one document.
+    of the same id are versions of one document: what only they share stays in
+    each. Rows without an id count as one document after all others.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = df.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("row", F.xxhash64("id", "text"))
 
-    def text_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, found = array("q"), array("q")
-
-            def rows_so_far() -> pa.RecordBatch:
-                keys = batch.select(["id", "row"]).take(pa.array(np.array(places)))
-                hashes, starts, ends = np.array(found).reshape(-1, 3).T
-                columns = [*keys.columns, pa.array(hashes), pa.array(starts.astype("i4")), pa.array(ends.astype("i4"))]
-                return pa.RecordBatch.from_arrays(columns, ["id", "row", "hash", "start", "end"])
-
-            for place, text in enumerate(batch.column("text")):
-                for span in spans(text.as_py(), min_sentences, min_words):
-                    places.append(place)
-                    found.extend(span)
-                if len(places) >= SPAN_ROWS:
-                    yield rows_so_far()
-                    places, found = array("q"), array("q")
-            yield rows_so_far()
-
-    @F.pandas_udf("string")
-    def without_spans(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, starts, ends in batches:
-            cut = [None if t is None else _cut(t, s, e) for t, s, e in zip(texts, starts, ends)]
-            yield pd.Series(cut, dtype=object)
-
-    fields = rows.select("id", "row").schema.add("hash", "long").add("start", "integer").add("end", "integer")
-    table = stored(rows.select("id", "row", "text").mapInArrow(text_spans, fields), "spans")
-    # Both sides of the join read the same columns and rows, so that one exchange serves both.
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start", "end")
-    dealt = table.where("hash is not null and row is not null").repartition("hash").select("hash", place.alias("place"))
-    first = dealt.groupBy("hash").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    cuts = (
-        dealt.join(first.select("hash", "first"), "hash")
-        .where("place <> first")
-        .select("place.row", "place.start", "place.end")
-        .distinct()
-        .groupBy(F.col("row").alias("_cut_row"))
-        .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    def span_rows(*keys: str) -> DataFrame:
+        """``keys`` and ``hash``, a row for each different span of each text."""
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known, found, counts, total = WordHashes(), [np.array([], np.int64)], [], 0
+
+                def rows_so_far() -> pa.RecordBatch:
+                    places = np.repeat(np.arange(done - len(counts), done), counts)
+                    columns = batch.select(keys).take(pa.array(places)).columns
+                    return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(found))], [*keys, "hash"])
+
+                for done, text in enumerate(batch.column("text"), 1):
+                    found.append(np.unique(_runs(text.as_py(), known, min_sentences, min_words)[0]))
+                    counts.append(len(found[-1]))
+                    total += counts[-1]
+                    if total >= SPAN_ROWS or done == len(batch):
+                        yield rows_so_far()
+                        known, found, counts, total = WordHashes(), [np.array([], np.int64)], [], 0
+
+        return rows.select(*keys, "text").mapInArrow(hashed, rows.select(*keys).schema.add("hash", "long"))
+
+    @F.pandas_udf("text string, n_spans int")
+    def without_spans(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, repeated in batches:
+            known, none = WordHashes(), np.array([], np.int64)
+            cut = [_cut(t, none if r is None else r, known, min_sentences, min_words) for t, r in zip(texts, repeated)]
+            yield pd.DataFrame(cut, columns=["text", "n_spans"])
+
+    # Spans are hashed once to find those of several documents and once more to find their places: that costs less
+    # than to store them all. Only the first id of a span is needed, so partial sums spread the most frequent ones.
+    documents = span_rows("id").groupBy("hash").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or(F.col("id").isNull()).alias("no_id")
     )
+    repeated = stored(documents.where("first < last or (first is not null and no_id)").select("hash", "first"), "spans")
+    later = span_rows("id", "row").join(repeated, "hash").where("id is null or id > first")
+    cuts = later.groupBy(F.col("row").alias("_cut_row")).agg(F.collect_set("hash").alias("repeated"))
     joined = rows.join(cuts, F.col("row") == F.col("_cut_row"), "left")
-    cut = F.when(F.col("cuts").isNotNull(), F.col("text"))  # other texts never leave the JVM
-    cleaned = joined.withColumn("cut", without_spans(cut, F.col("cuts.start"), F.col("cuts.end")))
-    kept = F.coalesce("cut", "text")
-    return cleaned.select(
-        "id",
-        kept.alias("text"),
-        (F.length("text") - F.length(kept)).alias("removed_chars"),
-        F.coalesce(F.size("cuts"), F.lit(0)).alias("n_spans"),
+    cut = joined.select("id", "text", without_spans("text", "repeated").alias("cut"))
+    kept = F.coalesce("cut.text", "text")
+    return cut.select(
+        "id", kept.alias("text"), (F.length("text") - F.length(kept)).alias("removed_chars"), F.col("cut.n_spans").alias("n_spans")
     )

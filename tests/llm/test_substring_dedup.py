@@ -73,3 +73,31 @@ def test_a_passage_within_sentences_is_cut_out(spark):
         own = texts[i].split(f" {passage} ")
         assert got[i].text.startswith(own[0]) and got[i].text.endswith(own[1])
         assert len(got[i].text.split()) < 19 + 18
+
+
+def test_cuts_equal_a_search_of_all_earlier_texts(spark):
+    rng = random.Random(10)
+    passages = [sentences(rng, 4, rng.randint(7, 20)) for _ in range(6)]
+    texts = []
+    for _ in range(60):
+        pieces = [sentences(rng, rng.randint(0, 3), rng.randint(3, 30)) for _ in range(4)] + rng.choices(passages, k=rng.randint(0, 3))
+        texts.append(" ".join(rng.sample(pieces, len(pieces))))
+    seen, want = set(), []
+    for text in texts:
+        covered, new = [False] * len(text), set()
+        for h, start, end in spans(text):
+            if h in seen or h in new:
+                covered[start:end] = [True] * (end - start)
+            new.add(h)
+        seen |= new
+        want.append("".join(c for c, gone in zip(text, covered) if not gone))
+    got = {r.id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(60)] == want and want != texts
+
+
+def test_versions_of_one_document_and_rows_without_an_id(spark):
+    rng = random.Random(11)
+    shared, other = sentences(rng, 8), sentences(rng, 8)
+    texts = [(1, f"{shared} Old."), (1, f"{shared} New."), (None, other), (5, other), (None, f"{other} End.")]
+    got = sorted((r.id or 0, r.text) for r in remove_repeated_passages(documents(spark, texts)).collect())
+    assert got == sorted([(1, f"{shared} Old."), (1, f"{shared} New."), (0, ""), (5, other), (0, "End.")])
