@@ -7,11 +7,13 @@ messages set the scene for all views and speak for nobody.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers per rendered part, so that an endless conversation never has to fit into one row.
-PART_TURNS = 256
+#: A rendered row is closed after so many characters, since Spark can't hold a row of over 2 GB.
+PART_CHARS = 64_000_000
+#: Turn numbers that are measured together to find where rows close.
+BLOCK_TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -21,17 +23,17 @@ def rotate_perspectives(
     turn_col: str = "turn",
     speaker_col: str = "role",
     text_col: str = "text",
-    part_turns: int = PART_TURNS,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """One row per conversation, participant and part of ``part_turns`` turn numbers.
+    """One row per conversation and participant.
 
     Columns: ``conversation``, ``perspective`` (the speaker who is the
     assistant), ``part``, ``n_turns``, ``text`` and ``mask``, the run lengths of
-    ``text`` in characters with whether to train on them. The parts of a view in
-    order are the whole dialogue; conversations of up to ``part_turns`` turns
-    have one. A null speaker is called ``unknown``, a null text is empty, turns
-    without a number form a last part of their own (``part`` null). Equal turn
-    numbers are ordered by speaker and text, and repeated turns stay repeated. A
+    ``text`` in characters with whether to train on them. ``part`` is 0; only a
+    dialogue of over ``part_chars`` characters goes on in further rows, which in
+    order are the whole dialogue. A null speaker is called ``unknown``, a null
+    text is empty, turns without a number come last. Equal turn numbers are
+    ordered by speaker and text, and repeated turns stay repeated. A
     conversation with system messages only has no participant and no row.
     """
     said = turns.select(
@@ -39,13 +41,19 @@ def rotate_perspectives(
         F.col(turn_col).alias("turn"),
         F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("said"),
+    ).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    before = Window.partitionBy("_talk").orderBy(F.asc_nulls_last("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = said.groupBy(F.col("conversation").alias("_talk"), F.col("block").alias("_block")).agg(
+        F.sum(F.length("speaker") + F.length("said")).alias("_chars")
     )
+    further = blocks.select("_talk", "_block", F.floor(F.sum("_chars").over(before) / part_chars).alias("_part")).where("_part > 0")
+    said = said.join(further, F.col("conversation").eqNullSafe(F.col("_talk")) & F.col("block").eqNullSafe(F.col("_block")), "left")
     participants = (
         said.where("speaker <> 'system'").select(F.col("conversation").alias("_of"), F.col("speaker").alias("perspective")).distinct()
     )
     views = said.join(participants, F.col("conversation").eqNullSafe(F.col("_of")))
     message = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "said")
-    dialogues = views.groupBy("conversation", "perspective", F.floor(F.col("turn") / part_turns).alias("part")).agg(
+    dialogues = views.groupBy("conversation", "perspective", F.coalesce("_part", F.lit(0)).alias("part")).agg(
         F.array_sort(F.collect_list(message)).alias("messages")
     )
 

@@ -26,8 +26,18 @@ def test_odd_turns_and_long_conversations(spark):
     got = rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).collect()
     by = {(r.conversation, r.perspective, r.part): r for r in got}
     assert by[(None, "unknown", 0)].text == "<|im_start|>assistant\n<|im_end|>\n"
-    assert by[(2, "a", 0)].n_turns == 2 and by[(2, "a", None)].n_turns == 1
+    end = "<|im_end|>\n<|im_start|>assistant\n"
+    assert by[(2, "a", 0)].text == f"<|im_start|>assistant\nfirst{end}first{end}late<|im_end|>\n"
     assert not any(r.conversation == 3 for r in got)
-    assert sorted(r.part for r in got if r.conversation == 4) == [0, 0, 1, 1, 2, 2]
-    assert sum(r.n_turns for r in got if r.conversation == 4) == 1200
+    assert [r.n_turns for r in got if r.conversation == 4] == [600, 600]
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_dialogue_too_long_for_a_row_goes_on_in_the_next(spark):
+    turns = spark.createDataFrame([(4, t, "ab"[t % 2], str(t), "x") for t in range(2000)] + [(4, None, "a", "end", "x")], SCHEMA)
+    whole = {r.perspective: r for r in rotate_perspectives(turns).collect()}
+    parts = rotate_perspectives(turns, part_chars=3000).orderBy("part").collect()
+    for who in "ab":
+        own = [r for r in parts if r.perspective == who]
+        assert len(own) == 3 and [r.part for r in own] == [0, 1, 2]
+        assert "".join(r.text for r in own) == whole[who].text and sum((r.mask for r in own), []) == whole[who].mask
