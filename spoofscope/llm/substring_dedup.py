@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,58 +30,67 @@ SPAN_ROWS = 100_000
 #: wherever it starts and ends; at an end within a sentence, at most PART_WORDS of its words stay.
 PART_WORDS = 9
 #: Sentences end with a word that ends in one of these marks, or at a line end.
-MARKS = ".!?"
+MARKS = [ord(mark) for mark in ".!?"]
 WORD = re.compile(r"\S+\s*")
-#: Odd base of the polynomial over word hashes, and its inverse modulo 2**64.
+#: White space by code point; the last entry stands for all higher ones, which have none.
+BLANK = np.array([chr(point).isspace() for point in range(0x3002)])
+#: Odd base of the polynomials that hash words and spans, its inverse modulo 2**64, and an odd factor that spreads bits.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
-class WordHashes(dict):
-    """63-bit hashes of words; the top bit tells whether the word ends a sentence."""
+@lru_cache(maxsize=16)
+def _powers(bits: int) -> np.ndarray:
+    """The first ``2**bits`` powers of ``BASE`` and of ``INVERSE``."""
+    factors = np.full((2, 1 << bits), [[BASE], [INVERSE]], np.uint64)
+    factors[:, 0] = 1
+    return np.cumprod(factors, axis=1)
 
-    def __missing__(self, word: str) -> int:
-        digest = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
-        self[word] = digest | (word[-1] in MARKS) << 63
-        return self[word]
 
+def _slice_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every slice ``values[first:end]``, wherever it lies."""
+    rising, falling = _powers(len(values).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * rising[: len(values)], out=sums[1:])
+    hashes = (sums[end] - sums[first]) * falling[first]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * SPREAD
+    return hashes ^ (hashes >> np.uint64(32))
 
-def _parts(text: str, known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+
+def _parts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the word numbers at which parts begin or end."""
-    words, line_ends = [], []
-    for line in text.lower().split("\n"):
-        words += line.split()
-        line_ends.append(len(words))
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    ends = np.zeros(len(words) + 1, bool)
-    ends[1:] = hashes >> np.uint64(63)
-    ends[line_ends] = True
-    if len(words) >= PART_WORDS:
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
+    filled = np.zeros(len(points) + 2, bool)
+    filled[1:-1] = ~BLANK[np.minimum(points, len(BLANK) - 1)]
+    first, end = np.flatnonzero(filled[1:] != filled[:-1]).reshape(-1, 2).T
+    hashes = _slice_hashes(points.astype(np.uint64) + np.uint64(1), first, end)
+    ends = np.zeros(len(hashes) + 1, bool)
+    last = points[end - 1]
+    ends[1:] = (last == MARKS[0]) | (last == MARKS[1]) | (last == MARKS[2])
+    ends[np.searchsorted(end, np.flatnonzero(points == ord("\n")), side="right")] = True
+    if len(hashes) >= PART_WORDS:
         # Within a sentence, a part ends at the least hash of any PART_WORDS consecutive words.
         sentence = np.cumsum(ends)[:-1]
         whole = np.flatnonzero(sentence[: 1 - PART_WORDS] == sentence[PART_WORDS - 1 :])
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, PART_WORDS)
-        ends[whole + windows[whole].argmin(axis=1) + 1] = True
-    ends[0] = True
+        windows = hashes[whole[:, None] + np.arange(PART_WORDS)]
+        ends[whole + windows.argmin(axis=1) + 1] = True
+    ends[[0, -1]] = True
     return hashes, np.flatnonzero(ends)
 
 
-def _runs(text: str, known: WordHashes, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(text: str, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and end (word number) of every span, see :func:`spans`."""
-    hashes, bounds = _parts(text, known)
+    hashes, bounds = _parts(text)
     at = np.arange(len(bounds))
     until = np.maximum(at + min_sentences, np.searchsorted(bounds, bounds + min_words))
     since = np.minimum(at - min_sentences, np.searchsorted(bounds, bounds - min_words, side="right") - 1)
     forward, backward = until < len(bounds), since >= 0
     runs = np.concatenate([at[forward] * len(bounds) + until[forward], since[backward] * len(bounds) + at[backward]])
-    first, end = np.divmod(np.unique(runs), len(bounds))
+    runs.sort()
+    first, end = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(bounds))
     first, end = bounds[first], bounds[end]
-    powers = np.full((2, len(hashes) + 1), [[BASE], [INVERSE]], np.uint64)
-    powers[:, 0] = 1
-    rising, falling = np.cumprod(powers, axis=1)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * rising[:-1], out=sums[1:])
-    return ((sums[end] - sums[first]) * falling[first]).view(np.int64), first, end
+    return _slice_hashes(hashes, first, end).view(np.int64), first, end
 
 
 def _word_ends(text: str) -> np.ndarray:
@@ -91,7 +100,7 @@ def _word_ends(text: str) -> np.ndarray:
 
 def sentences(text: str) -> list[tuple[int, int]]:
     """``(start, end)`` of the parts of sentences, which together cover the whole text."""
-    at = _word_ends(text)[_parts(text, WordHashes())[1]].tolist()
+    at = _word_ends(text)[_parts(text)[1]].tolist()
     return list(zip(at, at[1:]))
 
 
@@ -101,14 +110,14 @@ def spans(text: str, min_sentences: int = SPAN_SENTENCES, min_words: int = SPAN_
     Both are needed: every part of a repeated passage then lies in a span
     that doesn't reach beyond the passage.
     """
-    hashes, first, end = _runs(text, WordHashes(), min_sentences, min_words)
+    hashes, first, end = _runs(text, min_sentences, min_words)
     at = _word_ends(text)
     return list(zip(hashes.tolist(), at[first].tolist(), at[end].tolist()))
 
 
-def _cut(text: str, repeated: np.ndarray, known: WordHashes, min_sentences: int, min_words: int) -> tuple[str | None, int]:
+def _cut(text: str, repeated: np.ndarray, min_sentences: int, min_words: int) -> tuple[str | None, int]:
     """``text`` without spans in ``repeated`` or seen before in it (None: unchanged), and the number of these spans."""
-    hashes, first, end = _runs(text, known, min_sentences, min_words)
+    hashes, first, end = _runs(text, min_sentences, min_words)
     again = np.ones(len(hashes), bool)
     again[np.unique(hashes, return_index=True)[1]] = False
     again |= np.isin(hashes, repeated)
@@ -143,7 +152,7 @@ def remove_repeated_passages(
 
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                known, found, counts, total = WordHashes(), [np.array([], np.int64)], [], 0
+                found, counts, total = [np.array([], np.int64)], [], 0
 
                 def rows_so_far() -> pa.RecordBatch:
                     places = np.repeat(np.arange(done - len(counts), done), counts)
@@ -151,20 +160,20 @@ def remove_repeated_passages(
                     return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(found))], [*keys, "hash"])
 
                 for done, text in enumerate(batch.column("text"), 1):
-                    found.append(np.unique(_runs(text.as_py(), known, min_sentences, min_words)[0]))
+                    found.append(np.unique(_runs(text.as_py(), min_sentences, min_words)[0]))
                     counts.append(len(found[-1]))
                     total += counts[-1]
                     if total >= SPAN_ROWS or done == len(batch):
                         yield rows_so_far()
-                        known, found, counts, total = WordHashes(), [np.array([], np.int64)], [], 0
+                        found, counts, total = [np.array([], np.int64)], [], 0
 
         return rows.select(*keys, "text").mapInArrow(hashed, rows.select(*keys).schema.add("hash", "long"))
 
     @F.pandas_udf("text string, n_spans int")
     def without_spans(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, repeated in batches:
-            known, none = WordHashes(), np.array([], np.int64)
-            cut = [_cut(t, none if r is None else r, known, min_sentences, min_words) for t, r in zip(texts, repeated)]
+            none = np.array([], np.int64)
+            cut = [_cut(t, none if r is None else r, min_sentences, min_words) for t, r in zip(texts, repeated)]
             yield pd.DataFrame(cut, columns=["text", "n_spans"])
 
     # Spans are hashed once to find those of several documents and once more to find their places: that costs less
