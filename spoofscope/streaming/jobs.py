@@ -35,10 +35,11 @@ EPOCH_ROW = "log_id string, time bigint, ingest_ts timestamp, CN0 double, Carrie
 CN0_ROW = "log_id string, channel string, time bigint, ingest_ts timestamp, CN0 double"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, output: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     q = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -53,6 +54,21 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     attempts.write_once(df.withColumn("batch", F.lit(batch_id).cast("long")), f"{path}/batch={batch_id}")
 
 
+def _write_results(path: str):
+    """A handler that adds the results of each micro-batch to the table at ``path``.
+
+    A batch that is replayed is written again, since Spark needs all of it to
+    restore its state; readers see one of the equal attempts.
+    """
+
+    def handle(results: DataFrame, batch_id: int) -> None:
+        folder = attempts.new_attempt(f"{path}/batch={batch_id}")
+        results.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(folder)
+        bundles.mark_complete(results.sparkSession, folder)
+
+    return handle
+
+
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches of the table at ``path``; no rows when no batch had any."""
     schema = f"{schema}, batch bigint"
@@ -224,24 +240,31 @@ def stream_epoch_stats(spark: SparkSession, data_dir: str, work_dir: str | None
     """Live per-epoch statistics of signal strength, Doppler and correlator power.
 
     Rows arriving more than 600 s after their epoch are ignored, whatever file
-    they come in. Each micro-batch adds its on-time rows, reduced to the
-    columns needed, to a table keyed by batch, so there is no state to grow or
-    expire and files may be read in any order. An epoch is final once arrivals
-    have passed it by 600 s (:func:`settled_epochs`); when the stream has
-    caught up, all epochs are returned.
+    they come in. Each epoch is written to ``final`` once, as soon as newer
+    epochs show that no on-time row can still join it; until then Spark's state
+    store holds its sums, which a restart takes up again. Old files may also be
+    delivered after newer ones, so the on-time rows are kept too, and when the
+    stream has caught up, the statistics of all epochs over them are returned.
     """
     work = work_dir or shared_dir(spark, "stream_epoch_stats", unique=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(_columns(_on_time(batch), EPOCH_ROW), f"{work}/rows", batch_id)
 
+    _run(final_epochs(tracking_stream(spark, data_dir)), _write_results(f"{work}/final"), f"{work}/final_checkpoint")
     _run(tracking_stream(spark, data_dir), handle, f"{work}/checkpoint")
     return epoch_stats(_read_batches(spark, f"{work}/rows", EPOCH_ROW))
 
 
-def epoch_stats(rows: DataFrame) -> DataFrame:
-    """Per (log_id, time): active channels and the spread of signal strength, Doppler and correlator power."""
-    return rows.groupBy("log_id", "time").agg(
+def final_epochs(stream: DataFrame) -> DataFrame:
+    """The statistics of each epoch of a stream of tracking rows, given once when the allowed lateness has passed."""
+    rows = _columns(_on_time(stream), EPOCH_ROW).withColumn("epoch", F.timestamp_millis("time"))
+    return epoch_stats(rows.withWatermark("epoch", f"{int(ALLOWED_LATENESS_S)} seconds"), "epoch").drop("epoch")
+
+
+def epoch_stats(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """Per (log_id, time) and ``more_keys``: active channels and the spread of signal strength, Doppler and correlator power."""
+    return rows.groupBy("log_id", "time", *more_keys).agg(
         F.count_if(F.col("PC") > 0).alias("active_channels"),
         F.stddev_samp("CN0").alias("CN0_std"),
         F.avg("CN0").alias("CN0_mean"),
@@ -256,34 +279,23 @@ def epoch_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def settled_epochs(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The epochs of a running :func:`stream_epoch_stats` job that no on-time row can change any more."""
-    rows = _read_batches(spark, f"{work_dir}/rows", EPOCH_ROW)
-    newest = rows.agg(F.unix_millis(F.max("ingest_ts"))).first()[0]
-    return epoch_stats(rows.where(F.col("time") < F.lit(newest) - F.lit(int(ALLOWED_LATENESS_S * 1000))))
-
-
 def stream_flag_epochs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live verdicts from fold-model probabilities as they arrive, with the bundle's fixed threshold.
 
-    Rows of folds the bundle does not load are ignored. Each micro-batch adds
-    sums per epoch; a verdict joins all sums so far, so it is updated whenever
-    another fold row arrives. The histogram fallback is not applied, as it
-    needs the whole log.
+    Rows of folds the bundle does not load are ignored. Spark's state store
+    holds the sums of each epoch; whenever another fold row arrives, the
+    micro-batch writes the epoch's new verdict to ``verdicts``. The latest
+    verdict of every epoch is returned. The histogram fallback is not applied,
+    as it needs the whole log.
     """
     work = work_dir or shared_dir(spark, "stream_flag_epochs", unique=True)
     keys = ["run_id", "log_id", "time"]
     loaded = scoring.loaded_fold_pairs(read_table(spark, data_dir, "model_runs"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.join(loaded, ["run_id", "fold"]).groupBy(*keys).agg(
-            F.sum("prob").alias("total"), F.count(F.lit(1)).alias("n"), F.first("threshold_used").alias("threshold")
-        )
-        _write_batch(sums, f"{work}/sums", batch_id)
-
-    _run(table_stream(spark, data_dir, "member_probs", MEMBER_PROBS_SCHEMA), handle, f"{work}/checkpoint")
-    sums = _read_batches(spark, f"{work}/sums", "run_id bigint, log_id string, time bigint, total double, n bigint, threshold double")
-    joined = sums.groupBy(*keys).agg(
-        (F.sum("total") / F.sum("n")).alias("prob"), F.sum("n").cast("int").alias("n_models"), F.first("threshold").alias("threshold")
-    )
-    return joined.withColumn("Spoofed", (F.col("prob") > F.col("threshold")).cast("int"))
+    probs = table_stream(spark, data_dir, "member_probs", MEMBER_PROBS_SCHEMA).join(loaded, ["run_id", "fold"])
+    verdicts = probs.groupBy(*keys).agg(
+        F.avg("prob").alias("prob"), F.count(F.lit(1)).cast("int").alias("n_models"), F.first("threshold_used").alias("threshold")
+    ).withColumn("Spoofed", (F.col("prob") > F.col("threshold")).cast("int"))
+    _run(verdicts, _write_results(f"{work}/verdicts"), f"{work}/checkpoint", output="update")
+    fields = "run_id bigint, log_id string, time bigint, prob double, n_models int, threshold double, Spoofed int"
+    latest = F.max_by(F.struct("prob", "n_models", "threshold", "Spoofed"), "batch").alias("latest")
+    return _read_batches(spark, f"{work}/verdicts", fields).groupBy(*keys).agg(latest).select(*keys, "latest.*")

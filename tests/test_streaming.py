@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import compare_frames
 from helpers import T0, series_values, tracking_rows
 from spoofscope.plans import ingest
-from spoofscope.sources.tables import FOLD_TREES_SCHEMA, MODEL_RUNS_SCHEMA, read_table
+from spoofscope.sources.tables import FOLD_TREES_SCHEMA, MEMBER_PROBS_SCHEMA, MODEL_RUNS_SCHEMA, read_table
 from spoofscope.streaming import jobs
 
 TABLES = {
@@ -100,3 +100,34 @@ def test_streams_without_usable_rows(spark, tmp_path):
     tracking_rows(spark, [{"Pseudorange_m": "--"}]).write.parquet(str(tmp_path / "tracking_log.parquet"))
     assert jobs.stream_epoch_stats(spark, str(tmp_path)).count() == 0
     assert jobs.stream_channel_rolling(spark, str(tmp_path)).count() == 0
+
+
+def test_each_epoch_is_final_once_when_lateness_has_passed(spark, tmp_path):
+    work = str(tmp_path / "work")
+
+    def arrive(*rows):
+        rows = tracking_rows(spark, [{"channel": c, "time": t * 1000, "CN0": v} for c, t, v in rows])
+        _arriving(rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "tracking_log.parquet"))
+        everything = jobs.stream_epoch_stats(spark, str(tmp_path), work).collect()
+        final = jobs._read_batches(spark, f"{work}/final", "log_id string, time bigint, CN0_mean double")
+        return len(everything), sorted((r["time"], r["CN0_mean"]) for r in final.collect())
+
+    assert arrive(("a", 1, "30"), ("a", 500, "10")) == (2, [])
+    # The first epoch gets a second row after a restart, before its 600 s are over.
+    assert arrive(("b", 1, "40"), ("a", 590, "20")) == (3, [])
+    assert arrive(("a", 700, "50")) == (4, [(1000, 35.0)])
+    assert arrive(("a", 1150, "50")) == (5, [(1000, 35.0), (500_000, 10.0)])
+
+
+def test_verdicts_are_updated_with_every_batch(spark, tmp_path):
+    spark.createDataFrame([(1, T0, 0.5, [0, 1], 2, 1, 0.1, ["x"])], MODEL_RUNS_SCHEMA).write.parquet(f"{tmp_path}/model_runs.parquet")
+    names = MEMBER_PROBS_SCHEMA.fieldNames()
+    work, seen = str(tmp_path / "work"), []
+    for fold, prob in ((0, 0.9), (7, 0.9), (1, 0.05)):
+        row = {"run_id": 1, "log_id": "log", "time": 5, "fold": fold, "prob": prob}
+        part = spark.createDataFrame([tuple(row.get(n) for n in names)], MEMBER_PROBS_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "member_probs.parquet"))
+        seen += [(r["n_models"], r["Spoofed"]) for r in jobs.stream_flag_epochs(spark, str(tmp_path), work).collect()]
+    assert seen == [(1, 1), (1, 1), (2, 0)]
+    written = jobs._read_batches(spark, f"{work}/verdicts", "n_models int")
+    assert sorted(r["n_models"] for r in written.collect()) == [1, 2]
