@@ -1,7 +1,9 @@
 """The keyed store: one current row per key, however its rows were merged."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from helpers import T0, dt, tracking_rows
@@ -81,3 +83,26 @@ def test_merges_during_a_compaction_survive_it(spark, tmp_path, monkeypatch):
     assert times == [1000 * t for t in range(40)] + [77_000]
     report = store.compact_store(spark, path).first()
     assert (report.merged_rows, report.stored_rows) == (rows.count() + 1, 41)
+
+
+def test_reading_one_log_skips_the_files_of_others(spark, tmp_path):
+    path = str(tmp_path / "store")
+    for half in range(2):
+        rows = [{"log_id": f"log{i:02}", "time": 2 * t + half, "CN0": "40"} for i in range(40) for t in range(25)]
+        store.merge_into_store(path, store.accepted_with_text(tracking_rows(spark, rows)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.compact_store(spark, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (batch,) = store._batches_in_force(spark, path).values()
+    bounds = []
+    for file in Path(batch.removeprefix("file:")).glob("*.parquet"):
+        logs = pq.read_table(file, columns=["log_id"])["log_id"].to_pylist()
+        assert logs == sorted(logs)
+        bounds.append((logs[0], logs[-1]))
+    bounds.sort()
+    assert len(bounds) > 3 and all(last <= first for (_, last), (first, _) in zip(bounds, bounds[1:]))
+    one = store.read_store(spark, path).where("log_id = 'log07'")
+    assert one.count() == 50
+    assert "EqualTo(log_id,log07)" in one._jdf.queryExecution().toString()
