@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spoofscope.functions import wavelet
 from spoofscope.operators import cleaning, epochs, series
-from spoofscope.operators.ordered import chunked_windows, ordered_positions
+from spoofscope.operators.ordered import DEFAULT_CHUNK_MS, _dealt, chunked_windows, ordered_positions
 from spoofscope.schema import SERIES_KEYS, SERIES_ORDER
 from helpers import series_values, tracking_rows
 
@@ -152,3 +152,23 @@ def test_epoch_features_have_428_columns(spark):
     assert feats.columns == ["log_id", "time", *names, "spoofed"]
     row = feats.first()
     assert all(row[n] is not None for n in names)
+
+
+def _shuffled_columns(plan):
+    """Columns of each shuffle in a physical plan."""
+    own = [plan.output().size()] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in _shuffled_columns(children.apply(i))]
+
+
+def test_epochs_are_built_where_their_rows_lie(spark):
+    rows = cleaning.surviving_rows(_random_log(spark, 5, 30))
+    for made in (epochs.epoch_features(rows), epochs.channel_features(rows)):
+        shuffled = _shuffled_columns(made._jdf.queryExecution().executedPlan().initialPlan())
+        # Raw columns travel, not the hundreds of features or their running sums.
+        assert shuffled and max(shuffled) <= len(rows.columns) + 5
+
+
+def test_rows_far_apart_share_a_chunk(spark):
+    rows = cleaning.surviving_rows(tracking_rows(spark, [{"time": 1_200_000 * i} for i in range(300)]), need_channel=True)
+    assert _dealt(rows, SERIES_KEYS, series.LOOKBACK, DEFAULT_CHUNK_MS, "time").count() == 300
