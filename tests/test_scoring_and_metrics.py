@@ -103,3 +103,14 @@ def test_fold_assignment_invariants():
         per[k] += counts[g]
     share = per / counts.sum(axis=0)
     assert share.std(axis=0).max() < 0.05
+
+
+def test_folds_of_rows_equal_those_of_their_blocks_without_a_shuffle(spark):
+    table = spark.createDataFrame([(f"L{i % 3}", i // 3, i % 7 == 0) for i in range(130)], "log_id string, time bigint, spoofed boolean")
+    table = table.withColumn("spoofed", F.col("spoofed").cast("int"))
+    blocks = folds.temporal_blocks(table.select("log_id", "time"))
+    dealt = folds.stratified_group_folds(blocks, table)
+    got = folds.with_folds(table, blocks, dealt)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    want = blocks.join(dealt.select("block", "fold"), "block").select("log_id", "time", "fold")
+    assert sorted(got.select("log_id", "time", "fold").collect()) == sorted(want.collect())
