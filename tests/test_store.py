@@ -106,3 +106,11 @@ def test_reading_one_log_skips_the_files_of_others(spark, tmp_path):
     one = store.read_store(spark, path).where("log_id = 'log07'")
     assert one.count() == 50
     assert "EqualTo(log_id,log07)" in one._jdf.queryExecution().toString()
+
+
+def test_a_store_of_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "store")
+    store.merge_into_store(path, store.accepted_with_text(_raw(spark)))
+    view = store.read_store(spark, path)
+    assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
+    assert view.count() == view.select(*store.STORE_KEYS).distinct().count() == 40
