@@ -31,6 +31,13 @@ def test_full_tree_fills_up_branches_that_end_early():
     assert full_tree(nodes[nodes["id"] == 4].assign(id=0), ["a"], 2.0) == ([], [], [0.0])
 
 
+def test_larger_training_tables_get_larger_tasks_not_more():
+    epoch = len(epochs.feature_names())
+    assert [training.training_tasks(n * epoch, 12) for n in (0, 1_000, 60_000, 134_000, 1_340_000)] == [1, 1, 3, 6, 6]
+    # Only tasks that would grow too large are split further.
+    assert training.training_tasks(100 * training.MOST_VALUES_PER_TASK, 12) == 100
+
+
 def test_saved_detector_has_its_reports(spark, sf_small):
     trained = training.trained_detector(spark, sf_small, SMALL)
     report = trained.fold_report(spark).orderBy("fold").collect()
