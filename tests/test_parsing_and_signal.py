@@ -1,4 +1,5 @@
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -19,6 +20,20 @@ def test_parse_number_cases(spark):
     assert got == cases
 
 
+def test_padding_is_spaces_and_tabs_only(spark):
+    padded = ["\t 7 ", "\n7", "7\r", "\u00a07", "7 7", " \t", None]
+    rows = spark.createDataFrame([(s,) for s in padded], "s string").select(parse_number("s").alias("v")).collect()
+    assert [r.v for r in rows] == [7.0] + [None] * 6
+
+
+def test_code_that_parses_a_row_is_small_enough_to_be_compiled(spark, tmp_path):
+    tracking_rows(spark, [{}]).write.parquet(str(tmp_path / "log"))
+    rows = cleaning.surviving_rows(spark.read.parquet(str(tmp_path / "log")))
+    code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    # The JVM leaves longer methods to its interpreter.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_drop_corrupt_keeps_other_gaps(spark):
     raw = tracking_rows(spark, [{"Carrier_Doppler_hz": ""}, {"CN0": ""}, {"time": None}, {}])
     kept = cleaning.drop_corrupt(cleaning.parse_measures(raw)).collect()

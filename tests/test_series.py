@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spoofscope.functions import wavelet
 from spoofscope.operators import cleaning, epochs, series
 from spoofscope.operators.ordered import DEFAULT_CHUNK_MS, _dealt, chunked_windows, ordered_positions
+from spoofscope.plans import tracking
 from spoofscope.schema import SERIES_KEYS, SERIES_ORDER
 from helpers import series_values, tracking_rows
 
@@ -172,3 +173,17 @@ def test_epochs_are_built_where_their_rows_lie(spark):
 def test_rows_far_apart_share_a_chunk(spark):
     rows = cleaning.surviving_rows(tracking_rows(spark, [{"time": 1_200_000 * i} for i in range(300)]), need_channel=True)
     assert _dealt(rows, SERIES_KEYS, series.LOOKBACK, DEFAULT_CHUNK_MS, "time").count() == 300
+
+
+@pytest.mark.parametrize("job", [tracking.temporal_features, tracking.channel_features])
+def test_rows_are_read_once_for_counting_and_once_for_all_windows(spark, sf_small, job):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("FileScan") == 2
